@@ -54,7 +54,7 @@ def poll_coverage(fixes: DataFrame) -> DataFrame:
     Hours are collected as a 24-bit mask with bit_or, which merges on the map
     side; only ingest_seq needs a distinct count.
     """
-    hour_bit = F.shiftleft(F.lit(1), utc_hour(F.col("timestamp_utc")))
+    hour_bit = F.call_function("shiftleft", F.lit(1), utc_hour(F.col("timestamp_utc")))
     out = fixes.groupBy("object_id", "datestamp").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count_distinct("ingest_seq").alias("distinct_fixes"),
