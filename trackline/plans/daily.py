@@ -78,14 +78,18 @@ def ingest_reports(
     accepted fixes to the day-partitioned log. Returns the appended fixes.
 
     Reports already in the log (same object_id, ingest_seq) are skipped, so a
-    rerun over the same reports appends nothing. The comparison includes the
-    datestamp, which lets Spark prune the log to the days being added.
+    rerun over the same reports, or a micro-batch replayed after a failure,
+    appends nothing. A report's fix always lands under the same day folder,
+    so only the log's folders for the days being added are read.
     """
     use_utc(spark)
     parsed = parse_position_reports(reports)
     keys = ["object_id", "ingest_seq", "datestamp"]
-    known = read_or_empty(spark, log_path, POSITION_LOG).select(*keys)
-    fresh = _stage(accepted_fixes(parsed).join(known, on=keys, how="left_anti"), run_dir, "accepted")
+    accepted = _stage(accepted_fixes(parsed), run_dir, "accepted")
+    # One value per UTC day: the list is bounded by the calendar, not the data.
+    days = [row[0] for row in accepted.select("datestamp").distinct().collect()]
+    known = read_or_empty(spark, log_path, POSITION_LOG).where(F.col("datestamp").isin(days)).select(*keys)
+    fresh = _stage(accepted.join(known, on=keys, how="left_anti"), run_dir, "fresh")
 
     quarantined = read_or_empty(spark, quarantine_path, QUARANTINE).select("object_id", "ingest_seq")
     rejects = rejected_reports(parsed).join(quarantined, on=["object_id", "ingest_seq"], how="left_anti")

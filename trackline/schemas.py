@@ -76,3 +76,9 @@ TABLES = {
 
 FIX_COLUMNS = ["object_id", "ingest_seq", "longitude", "latitude", "timestamp_utc", "datestamp"]
 LOG_COLUMNS = POSITION_LOG.fieldNames()
+
+DAILY_SPEED = _schema(
+    ("object_id", LongType()),
+    ("avg_speed", DoubleType()),
+    ("datestamp", DateType()),
+)
