@@ -155,7 +155,7 @@ PAYLOADS = [
 @pytest.mark.parametrize("payload,outcome", PAYLOADS)
 def test_parse_payload_outcomes(spark, payload, outcome):
     df = spark.createDataFrame([(payload,)], "payload string")
-    row = df.select(parse_payload(F.col("payload")).alias("p")).first().p
+    row = parse_payload(df, into="p").first().p
     assert row.outcome == outcome
     if outcome == ACCEPTED:
         assert row.timestamp_utc == dt.datetime(2026, 3, 1, tzinfo=UTC).astimezone().replace(tzinfo=None) or (

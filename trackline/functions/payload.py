@@ -6,7 +6,7 @@ number or a string; the variant type of the leaf tells the two apart, which a
 plain ``from_json`` with string fields cannot.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Outcomes, in the order they are tested.
@@ -73,37 +73,54 @@ def epoch_seconds(leaf: Column) -> Column:
     return F.when(value.between(MIN_EPOCH, MAX_EPOCH), value)
 
 
-def parse_payload(payload: Column) -> Column:
-    """A struct (outcome, longitude, latitude, timestamp_utc) for one response.
+def parse_payload(df: DataFrame, payload: str = "payload", into: str = "decoded") -> DataFrame:
+    """Add a struct column ``into`` = (outcome, longitude, latitude,
+    timestamp_utc) decoding the response in column ``payload``.
 
     Coordinates and time are NULL unless the outcome is 'accepted'. There is
     no range check on coordinates.
+
+    The steps are separate projections: the optimizer keeps a costly
+    expression (the JSON parse, each path lookup) in its own projection when
+    later ones use it more than once, so each response is parsed once and
+    each leaf looked up once, all inside one code-generated stage.
     """
-    doc = F.try_parse_json(payload)
-    is_object = (
-        doc.isNotNull()
-        & payload.rlike(r"^\s*\{")
-        & payload.rlike(r"\}\s*$")
+    text = F.col(payload)
+    step = df.withColumn("__doc", F.try_parse_json(text))
+    step = step.withColumns(
+        {
+            "__ts": _leaf(F.col("__doc"), "$.timestamp"),
+            "__pos": _leaf(F.col("__doc"), "$.position"),
+            "__lat": _leaf(F.col("__doc"), "$.position.latitude"),
+            "__lon": _leaf(F.col("__doc"), "$.position.longitude"),
+            "__object": F.col("__doc").isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+        }
     )
-    ts = _leaf(doc, "$.timestamp")
-    pos = _leaf(doc, "$.position")
-    lat = _leaf(doc, "$.position.latitude")
-    lon = _leaf(doc, "$.position.longitude")
-    has_fields = (
-        _present(ts) & _present(pos) & _kind(pos).startswith("OBJECT") & _present(lat) & _present(lon)
+    step = step.withColumns(
+        {
+            "__fields": _present(F.col("__ts"))
+            & _present(F.col("__pos"))
+            & _kind(F.col("__pos")).startswith("OBJECT")
+            & _present(F.col("__lat"))
+            & _present(F.col("__lon")),
+            "__latitude": coordinate(F.col("__lat")),
+            "__longitude": coordinate(F.col("__lon")),
+            "__epoch": epoch_seconds(F.col("__ts")),
+        }
     )
-    latitude, longitude, epoch = coordinate(lat), coordinate(lon), epoch_seconds(ts)
     outcome = (
-        F.when(payload.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
-        .when(~has_fields, F.lit(MISSING_FIELD))
-        .when(latitude.isNull() | longitude.isNull(), F.lit(BAD_NUMBER))
-        .when(epoch.isNull(), F.lit(BAD_EPOCH))
+        F.when(text.isNull() | ~F.coalesce(F.col("__object"), F.lit(False)), F.lit(NOT_JSON))
+        .when(~F.col("__fields"), F.lit(MISSING_FIELD))
+        .when(F.col("__latitude").isNull() | F.col("__longitude").isNull(), F.lit(BAD_NUMBER))
+        .when(F.col("__epoch").isNull(), F.lit(BAD_EPOCH))
         .otherwise(F.lit(ACCEPTED))
     )
-    ok = outcome == ACCEPTED
-    return F.struct(
-        outcome.alias("outcome"),
-        F.when(ok, longitude).alias("longitude"),
-        F.when(ok, latitude).alias("latitude"),
-        F.when(ok, F.timestamp_seconds(epoch)).alias("timestamp_utc"),
+    step = step.withColumn("__outcome", outcome)
+    ok = F.col("__outcome") == ACCEPTED
+    decoded = F.struct(
+        F.col("__outcome").alias("outcome"),
+        F.when(ok, F.col("__longitude")).alias("longitude"),
+        F.when(ok, F.col("__latitude")).alias("latitude"),
+        F.when(ok, F.timestamp_seconds(F.col("__epoch"))).alias("timestamp_utc"),
     )
+    return step.select(*[F.col(c) for c in df.columns], decoded.alias(into))

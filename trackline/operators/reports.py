@@ -12,11 +12,15 @@ from trackline.schemas import FIX_COLUMNS, LOG_COLUMNS
 
 def parse_position_reports(reports: DataFrame) -> DataFrame:
     """One row per distinct report with its outcome and, when accepted, the
-    parsed longitude, latitude and timestamp_utc. Redelivered copies count once."""
-    parsed = distinct_fixes(reports).select(
-        "object_id", "ingest_seq", "received_at", "payload", parse_payload(F.col("payload")).alias("__p")
-    )
-    return parsed.select(
+    parsed longitude, latitude and timestamp_utc. Redelivered copies count once.
+
+    Each report is decoded where it is read and only then deduplicated, so the
+    shuffle carries the small decoded fields rather than the raw payload
+    (error pages can be long); the payload travels only when a caller keeps it.
+    A redelivered copy is the whole row again, so it decodes the same.
+    """
+    parsed = parse_payload(reports.select("object_id", "ingest_seq", "received_at", "payload"), into="__p")
+    return distinct_fixes(parsed).select(
         "object_id",
         "ingest_seq",
         "received_at",
