@@ -83,9 +83,10 @@ def ingest_reports(
     so only the log's folders for the days being added are read.
     """
     use_utc(spark)
-    parsed = parse_position_reports(reports)
+    # Decoded once and kept: both the accepted fixes and the rejects come from it.
+    parsed = _stage(parse_position_reports(reports), run_dir, "parsed")
     keys = ["object_id", "ingest_seq", "datestamp"]
-    accepted = _stage(accepted_fixes(parsed), run_dir, "accepted")
+    accepted = accepted_fixes(parsed)
     # One value per UTC day: the list is bounded by the calendar, not the data.
     days = [row[0] for row in accepted.select("datestamp").distinct().collect()]
     known = read_or_empty(spark, log_path, POSITION_LOG).where(F.col("datestamp").isin(days)).select(*keys)

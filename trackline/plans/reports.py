@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackline.operators import reports
 from trackline.session import use_utc
-from trackline.sources.tables import read_table
+from trackline.sources.tables import read_table, spread
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return reports.parse_position_reports(read_table(spark, tables_dir, "position_reports"))
+    return reports.parse_position_reports(spread(read_table(spark, tables_dir, "position_reports")))
 
 
 def parse_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
