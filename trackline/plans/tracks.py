@@ -14,12 +14,12 @@ from trackline.plans.sqltext import (
     segments_sql,
 )
 from trackline.session import use_utc
-from trackline.sources.tables import read_table
+from trackline.sources.tables import read_table, spread
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "position_log")
+    return spread(read_table(spark, tables_dir, "position_log"))
 
 
 def segments_by_coordinate(spark: SparkSession, tables_dir: str) -> DataFrame:
