@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from trackline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackline.functions.payload import ACCEPTED, BAD_EPOCH, BAD_NUMBER, MISSING_FIELD, NOT_JSON, parse_payload
+from trackline.operators.days import previous_day, with_datestamp
 from trackline.operators.dedupe import dedupe_by_minute
 from trackline.operators.ordered import with_previous
+from trackline.operators.reports import parse_positions
 from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time
-from trackline.schemas import POSITION_LOG
+from trackline.schemas import POSITION_LOG, POSITION_REPORTS
 
 UTC = dt.timezone.utc
 DAY = dt.date(2026, 3, 1)
@@ -164,3 +166,38 @@ def test_parse_payload_outcomes(spark, payload, outcome):
         assert row.latitude is not None and row.longitude is not None
     else:
         assert row.latitude is None and row.timestamp_utc is None
+
+
+def _report_rows():
+    # Poll responses made up for the test: one good, one truncated, one repeated.
+    good = '{"timestamp": 1772323200, "position": {"latitude": "1.5", "longitude": "2.5"}}'
+    return [
+        (1, 1, dt.datetime(2026, 3, 1, 0, 0, 5), good),
+        (1, 2, dt.datetime(2026, 3, 1, 1, 0, 5), '{"timestamp": 17723'),
+        (1, 1, dt.datetime(2026, 3, 1, 0, 0, 5), good),
+    ]
+
+
+def test_parse_positions_drop_keeps_only_good_reports(spark):
+    reports = spark.createDataFrame(_report_rows(), POSITION_REPORTS)
+    rows = parse_positions(reports).collect()
+    assert [(r.object_id, r.ingest_seq, r.latitude, r.longitude) for r in rows] == [(1, 1, 1.5, 2.5)]
+
+
+def test_parse_positions_raise_fails_on_a_bad_report(spark):
+    reports = spark.createDataFrame(_report_rows(), POSITION_REPORTS)
+    with pytest.raises(Exception, match="ingest_seq=2: not_json"):
+        parse_positions(reports, on_error="raise").collect()
+    with pytest.raises(ValueError):
+        parse_positions(reports, on_error="ignore")
+
+
+def test_previous_day_and_with_datestamp(spark):
+    rows = [log_row(1, i, 0.0, 0.0, 0) for i in range(2)]
+    df = spark.createDataFrame(rows, POSITION_LOG)
+    assert previous_day(df, DAY + dt.timedelta(days=1)).count() == 2
+    assert previous_day(df, DAY).count() == 0
+    labelled = with_datestamp(df.drop("datestamp"))
+    assert {r.datestamp for r in labelled.collect()} == {DAY}
+    fixed = with_datestamp(df, "2026-01-01")
+    assert {r.datestamp for r in fixed.collect()} == {dt.date(2026, 1, 1)}

@@ -32,6 +32,32 @@ def parse_position_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+ON_ERROR = ("drop", "raise")
+
+
+def parse_positions(payloads: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Landed reports as flat fixes (object_id, ingest_seq, longitude,
+    latitude, timestamp_utc), without the quarantine.
+
+    on_error="drop" leaves rejected reports out; "raise" fails the job on the
+    first rejected report, naming its object, sequence and reason. The check
+    is a column expression, so it runs in the tasks and nothing is collected.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+    parsed = parse_position_reports(payloads)
+    if on_error == "raise":
+        failure = F.raise_error(
+            F.format_string("rejected report object_id=%d ingest_seq=%d: %s", "object_id", "ingest_seq", "outcome")
+        )
+        parsed = parsed.withColumn(
+            "outcome", F.when(F.col("outcome") == ACCEPTED, F.col("outcome")).otherwise(failure.cast("string"))
+        )
+    return parsed.where(F.col("outcome") == ACCEPTED).select(
+        "object_id", "ingest_seq", "longitude", "latitude", "timestamp_utc"
+    )
+
+
 def accepted_fixes(parsed: DataFrame) -> DataFrame:
     """Accepted reports as log rows. The file key comes from the fix time and
     the file is written when the report lands."""

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackline.operators.days import previous_day
 from trackline.operators.positions import last_position_by_arrival
 from trackline.operators.serving import restate_last_position_serving, restate_speed_serving
 from trackline.operators.reports import accepted_fixes, parse_position_reports, rejected_reports
@@ -296,8 +297,7 @@ def daily_cycle(
     run_id = default_run_id(as_of)
     summary = daily_speed_run(spark, log_path, summary_path, as_of, run_id=run_id)
     speed_rows = summary.select("object_id", "avg_speed", "datestamp", F.col("written_at").alias("loaded_at"))
-    day = F.lit(as_date(as_of) - dt.timedelta(days=1))
-    fixes = read_or_empty(spark, log_path, POSITION_LOG).where(F.col("datestamp") == day)
+    fixes = previous_day(read_or_empty(spark, log_path, POSITION_LOG), as_of)
     loads = _stage(publish_rows(spark, speed_rows, fixes, tables, "replace", database), run_dir, "loads")
     return read_published(spark, tables, loads)
 
