@@ -59,7 +59,10 @@ def with_previous(
         *by, _RUN, F.lag(_TAIL).over(Window.partitionBy(*by).orderBy(_RUN)).alias(_HEAD)
     ).where(F.col(_HEAD).isNotNull())
 
-    joined = local.join(heads, on=[*by, _RUN], how="left")
+    # Runs are consecutive key ranges, so each boundary between two runs is
+    # crossed by at most one group: heads has fewer rows than there are runs,
+    # whatever the data size, and is safe to broadcast.
+    joined = local.join(F.broadcast(heads), on=[*by, _RUN], how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[
