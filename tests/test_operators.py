@@ -16,6 +16,7 @@ from trackline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackline.functions.payload import ACCEPTED, BAD_EPOCH, BAD_NUMBER, MISSING_FIELD, NOT_JSON, parse_payload
 from trackline.operators.days import previous_day, with_datestamp
 from trackline.operators.dedupe import dedupe_by_minute
+from trackline.operators.extent import daily_track_extent
 from trackline.operators.ordered import with_previous
 from trackline.operators.reports import parse_positions
 from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time
@@ -201,3 +202,42 @@ def test_previous_day_and_with_datestamp(spark):
     assert {r.datestamp for r in labelled.collect()} == {DAY}
     fixed = with_datestamp(df, "2026-01-01")
     assert {r.datestamp for r in fixed.collect()} == {dt.date(2026, 1, 1)}
+
+
+def brute_extent(lons):
+    """Smallest covering arc by trying every fix as the western edge."""
+    best = None
+    for west in sorted(set(lons)):
+        span = max((lon - west) % 360.0 for lon in lons)
+        if best is None or span < best[0] - 1e-12:
+            best = (span, west)
+    span, west = best
+    return west, (west + span + 180.0) % 360.0 - 180.0 if west + span > 180.0 else west + span, span
+
+
+def test_daily_track_extent_matches_brute_force(spark):
+    groups = {
+        1: [170.0, -175.0, 178.5, -179.0],  # crosses the antimeridian
+        2: [-10.0, 5.0, 20.0],  # no crossing
+        3: [42.0],  # one position
+        4: [-90.0, 90.0],  # two equal gaps: the arc that starts furthest west
+        5: [0.0, 120.0, -120.0],  # three equal gaps
+    }
+    rows = []
+    for obj, lons in groups.items():
+        for i, lon in enumerate(lons):
+            rows.append(log_row(obj, i, float(i), lon, i))
+    rows.append(log_row(1, 0, 0.0, 170.0, 0))  # a repeated row
+    rows.append(log_row(2, 10, None, 50.0, 10))  # unusable coordinates are left out
+    rows.append(log_row(2, 11, float("nan"), 50.0, 11))
+    rows.append(log_row(2, 12, 95.0, 50.0, 12))
+    rows.append(log_row(2, 13, 1.0, 200.0, 13))
+    got = {r.object_id: r for r in daily_track_extent(spark.createDataFrame(rows, POSITION_LOG)).collect()}
+    assert set(got) == set(groups)
+    for obj, lons in groups.items():
+        r = got[obj]
+        west, east, span = brute_extent(lons)
+        assert r.fixes == len(lons)
+        assert (r.min_latitude, r.max_latitude) == (0.0, float(len(lons) - 1))
+        assert same(r.longitude_span, span, 1e-9), (obj, r, span)
+        assert same(r.west_longitude, west) and same(r.east_longitude, east), (obj, r, west, east)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.operators import positions, speed
+from trackline.operators import extent, positions, speed
 from trackline.operators.dedupe import dedupe_by_minute as dedupe_minutes
 from trackline.operators.segments import COORDINATE_ORDER, SEGMENT_COLUMNS, TIME_ORDER, segments
 from trackline.plans.sqltext import (
@@ -175,3 +175,36 @@ SELECT a.object_id, a.datestamp, a.ingest_seq AS arrival_seq, a.timestamp_utc AS
        t.ingest_seq AS time_seq, t.timestamp_utc AS latest_time, a.ingest_seq <> t.ingest_seq AS differs
 FROM ({LAST_POSITION_BY_ARRIVAL_SQL}) a JOIN ({LAST_POSITION_BY_TIME_SQL}) t USING (object_id, datestamp)
 """
+
+
+def daily_track_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object and day, the latitude range and the smallest longitude arc
+    covering every valid fix, across the antimeridian where that is shorter."""
+    return extent.daily_track_extent(_log(spark, tables_dir))
+
+
+DAILY_TRACK_EXTENT_SQL = """
+WITH u AS (
+  SELECT DISTINCT ON (object_id, ingest_seq) object_id, ingest_seq, datestamp, latitude, longitude
+  FROM position_log
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND NOT isnan(latitude) AND NOT isnan(longitude)),
+g AS (
+  SELECT object_id, datestamp, longitude AS e,
+         lag(longitude) OVER (PARTITION BY object_id, datestamp ORDER BY longitude) AS s
+  FROM u),
+best AS (
+  SELECT object_id, datestamp, e, s, e - s AS gap FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_id, datestamp ORDER BY e - s DESC, e ASC) AS rn_
+    FROM g WHERE s IS NOT NULL) WHERE rn_ = 1),
+a AS (
+  SELECT object_id, datestamp, count(*) AS fixes, min(latitude) AS min_latitude,
+         max(latitude) AS max_latitude, min(longitude) AS lo, max(longitude) AS hi
+  FROM u GROUP BY object_id, datestamp)
+SELECT a.object_id, a.datestamp, fixes, min_latitude, max_latitude,
+       CASE WHEN best.gap IS NULL OR lo + 360 - hi >= best.gap THEN lo ELSE best.e END AS west_longitude,
+       CASE WHEN best.gap IS NULL OR lo + 360 - hi >= best.gap THEN hi ELSE best.s END AS east_longitude,
+       360 - CASE WHEN best.gap IS NULL OR lo + 360 - hi >= best.gap THEN lo + 360 - hi ELSE best.gap END
+         AS longitude_span
+FROM a LEFT JOIN best USING (object_id, datestamp)
+"""
