@@ -16,7 +16,7 @@ from trackline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackline.functions.payload import ACCEPTED, BAD_EPOCH, BAD_NUMBER, MISSING_FIELD, NOT_JSON, parse_payload
 from trackline.operators.days import previous_day, with_datestamp
 from trackline.operators.dedupe import dedupe_by_minute
-from trackline.operators.extent import daily_track_extent
+from trackline.operators.extent import antimeridian_crossings, daily_track_extent
 from trackline.operators.ordered import with_previous
 from trackline.operators.reports import parse_positions
 from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time
@@ -241,3 +241,18 @@ def test_daily_track_extent_matches_brute_force(spark):
         assert (r.min_latitude, r.max_latitude) == (0.0, float(len(lons) - 1))
         assert same(r.longitude_span, span, 1e-9), (obj, r, span)
         assert same(r.west_longitude, west) and same(r.east_longitude, east), (obj, r, west, east)
+
+
+def test_antimeridian_crossings_counts_each_way(spark):
+    # Longitudes in time order: east over 180, back west, then a long step
+    # that does not cross; a NULL fix in between is skipped, not a break.
+    track = [170.0, -170.0, None, 175.0, 10.0, -100.0]
+    rows = [log_row(1, i, 0.0, lon, i) for i, lon in enumerate(track)]
+    rows.append(log_row(2, 0, 0.0, 179.0, 0))  # a lone fix
+    rows.append(log_row(3, 0, 0.0, 179.0, 0))
+    rows.append(log_row(3, 1, 0.0, -179.0, 0))  # a later write in the same minute replaces it
+    rows.append(log_row(3, 2, 0.0, 170.0, 5))
+    got = {r.object_id: r for r in antimeridian_crossings(spark.createDataFrame(rows, POSITION_LOG)).collect()}
+    assert (got[1].steps, got[1].eastward_crossings, got[1].westward_crossings) == (4, 1, 1)
+    assert (got[2].steps, got[2].eastward_crossings, got[2].westward_crossings) == (0, 0, 0)
+    assert (got[3].steps, got[3].eastward_crossings, got[3].westward_crossings) == (1, 0, 1)

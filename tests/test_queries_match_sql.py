@@ -23,6 +23,7 @@ CASES = {
     "current_positions": (tracks.current_positions, tracks.CURRENT_POSITIONS_SQL),
     "compare_last_position_rules": (tracks.compare_last_position_rules, tracks.COMPARE_LAST_POSITION_RULES_SQL),
     "daily_track_extent": (tracks.daily_track_extent, tracks.DAILY_TRACK_EXTENT_SQL),
+    "antimeridian_crossings": (tracks.antimeridian_crossings, tracks.ANTIMERIDIAN_CROSSINGS_SQL),
     "coordinate_range_audit": (log_audits.coordinate_range_audit, log_audits.COORDINATE_RANGE_AUDIT_SQL),
     "misfiled_fixes": (log_audits.misfiled_fixes, log_audits.MISFILED_FIXES_SQL),
     "late_fix_report": (log_audits.late_fix_report, log_audits.LATE_FIX_REPORT_SQL),

@@ -1,4 +1,5 @@
-"""The area a track covers in a day, for sizing the dashboard map.
+"""Where a track goes in a day: the area it covers, for sizing the dashboard
+map, and its crossings of the antimeridian.
 
 Longitude wraps at ±180, so the covering arc is not simply max - min: a
 track that crosses the antimeridian covers a short arc across it. The
@@ -13,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackline.operators.dedupe import distinct_fixes
+from trackline.operators.dedupe import dedupe_by_minute, distinct_fixes
 from trackline.operators.ordered import with_previous
+from trackline.operators.segments import TIME_ORDER
 
 EXTENT_COLUMNS = [
     "object_id",
@@ -77,3 +79,23 @@ def daily_track_extent(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -
         F.when(use_wrap, F.col("__hi")).otherwise(F.col("__inner.start")).alias("east_longitude"),
         (360.0 - F.when(use_wrap, wrap).otherwise(F.col("__inner.gap"))).alias("longitude_span"),
     )
+
+
+def antimeridian_crossings(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
+    """Per object and day, how many steps between consecutive valid fixes in
+    time order cross the antimeridian, eastward (from east of 0 to west of 0)
+    and westward. A step crosses when its shorter way round passes ±180,
+    that is when the longitudes differ by more than 180 degrees.
+    Superseded same-minute writes are dropped first; segments never cross a
+    day. Object-days with one valid fix have no steps and count zero.
+    """
+    by = [*keys, "datestamp"]
+    usable = dedupe_by_minute(fixes, keys).where(valid_coordinates())
+    paired = with_previous(usable, by, TIME_ORDER, ["longitude"])
+    step = F.col("longitude") - F.col("prev_longitude")
+    crosses = F.abs(step) > 180.0
+    return paired.groupBy(*by).agg(
+        F.count("prev_longitude").alias("steps"),
+        F.count(F.when(crosses & (step < 0), True)).alias("eastward_crossings"),
+        F.count(F.when(crosses & (step > 0), True)).alias("westward_crossings"),
+    )

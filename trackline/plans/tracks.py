@@ -208,3 +208,24 @@ SELECT a.object_id, a.datestamp, fixes, min_latitude, max_latitude,
          AS longitude_span
 FROM a LEFT JOIN best USING (object_id, datestamp)
 """
+
+
+def antimeridian_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object and day, time-ordered steps between valid fixes and how many cross ±180 each way."""
+    return extent.antimeridian_crossings(_log(spark, tables_dir))
+
+
+ANTIMERIDIAN_CROSSINGS_SQL = f"""
+WITH u AS (
+  SELECT * FROM ({DEDUPED_LOG_SQL}) d
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND NOT isnan(latitude) AND NOT isnan(longitude)),
+s AS (
+  SELECT object_id, datestamp,
+         longitude - lag(longitude) OVER (PARTITION BY object_id, datestamp ORDER BY {TIME_ORDER_SQL}) AS step
+  FROM u)
+SELECT object_id, datestamp, count(step) AS steps,
+       count(*) FILTER (WHERE abs(step) > 180 AND step < 0) AS eastward_crossings,
+       count(*) FILTER (WHERE abs(step) > 180 AND step > 0) AS westward_crossings
+FROM s GROUP BY object_id, datestamp
+"""
