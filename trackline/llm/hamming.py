@@ -132,6 +132,9 @@ def nearest_codes(
             StructField("distance", IntegerType()),
         ]
     )
+    # Blocks are small in bytes but long to search: keep them in tasks of their own.
+    tasks = shuffle_partitions(codes.sparkSession)
+    codes, queries = codes.repartition(tasks, *keys), queries.repartition(tasks, *keys)
     found = codes.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "code").orderBy("distance", "neighbour_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("code")

@@ -115,11 +115,11 @@ def randomness(strings: DataFrame, column: str = "string") -> DataFrame:
     odds = 2 * above * (F.col("_n") - above)
     runs_mean = odds / F.col("_n")
     runs_spread = F.sqrt(odds * (odds - F.col("_n")) / (F.col("_n") * F.col("_n") * (F.col("_n") - 1)))
-    p_runs = F.when(runs_spread > 0, 2 * _upper_tail(F.abs(changes - runs_mean) / runs_spread)).otherwise(0.0)
+    p_runs = F.coalesce(2 * _upper_tail(F.try_divide(F.abs(changes - runs_mean), runs_spread)), F.lit(0.0))
 
     squared = F.aggregate("_x", F.lit(0.0), lambda total, v: total + v * v)
     products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p["a"] * p["b"])
-    p_serial = F.when(squared > 0, 2 * _upper_tail(F.abs(products / squared) * F.sqrt("_n"))).otherwise(0.0)
+    p_serial = F.coalesce(2 * _upper_tail(F.abs(F.try_divide(products, squared)) * F.sqrt("_n")), F.lit(0.0))
     return df.select(*strings.columns, "encoding", p_text.alias("p_text"), p_runs.alias("p_runs"), p_serial.alias("p_serial"))
 
 
@@ -137,7 +137,8 @@ def random_strings(strings: DataFrame, false_share: float = FALSE_SHARE) -> Data
     fails = F.least("p_runs", "p_serial") < LEAST_CHANCE
     counts = tested.groupBy("band", "level").agg(F.count("*").alias("n"), F.count_if(~fails).alias("passed"))
     lower = Window.partitionBy("band").orderBy(F.desc("level"))
-    share = F.pow(F.lit(10.0), -F.col("level") / _STEPS) * F.sum("n").over(Window.partitionBy("band")) / F.sum("passed").over(lower)
+    expected = F.pow(F.lit(10.0), -F.col("level") / _STEPS) * F.sum("n").over(Window.partitionBy("band"))
+    share = F.try_divide(expected, F.sum("passed").over(lower))
     accepted = counts.withColumn("share", share).where(F.col("share") <= false_share)
     # At most one row per band, and strings come in few lengths.
     least = accepted.groupBy("band").agg(F.min("level").alias("least"))
