@@ -81,7 +81,7 @@ def test_with_previous_spreads_a_hot_group_and_matches_lag(spark):
     rows.append((99, None, 5))
     rows.append((99, 3, 6))
     df = spark.createDataFrame(rows, "g long, k long, v long").withColumn("datestamp", F.lit(DAY))
-    got = with_previous(df, ["g", "datestamp"], ["k", "v"], ["v"], runs=16).collect()
+    got = with_previous(df, ["g", "datestamp"], ["k", "v"], ["v"], slices=16).collect()
 
     expected = {}
     by_group = {}
@@ -101,7 +101,7 @@ def test_with_previous_spreads_a_hot_group_and_matches_lag(spark):
 def test_with_previous_never_crosses_a_day(spark):
     rows = [(1, 1, dt.date(2026, 3, 1)), (1, 2, dt.date(2026, 3, 1)), (1, 3, dt.date(2026, 3, 2))]
     df = spark.createDataFrame(rows, "g long, k long, datestamp date")
-    got = {r.k: r.prev_k for r in with_previous(df, ["g", "datestamp"], ["k"], ["k"], runs=3).collect()}
+    got = {r.k: r.prev_k for r in with_previous(df, ["g", "datestamp"], ["k"], ["k"], slices=3).collect()}
     assert got == {1: None, 2: 1, 3: None}
 
 

@@ -20,8 +20,8 @@ OUTCOMES = (ACCEPTED, NOT_JSON, MISSING_FIELD, BAD_NUMBER, BAD_EPOCH)
 # Variant type names of JSON numbers.
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # A decimal number in a string: optional sign, digits with an optional point
-# and fraction, optional exponent, surrounding white space.
-_DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\s*$"
+# before, among or after them, optional exponent, surrounding white space.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # An integer in a string: optional sign, digits, surrounding white space.
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 # Instants from 0001-01-01 00:00:00 to 9999-12-31 23:59:59 UTC, in epoch seconds.
@@ -85,15 +85,22 @@ def parse_payload(df: DataFrame, payload: str = "payload", into: str = "decoded"
     later ones use it more than once, so each response is parsed once and
     each leaf looked up once, all inside one code-generated stage.
     """
+    # A repeated field counts once, with its last value.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(payload)
-    step = df.withColumn("__doc", F.try_parse_json(text))
+    # The parser stops after one value and would overlook text behind it. Inside
+    # an array it must read on: anything behind the object is then an error or a
+    # second element. Text that closes the array itself fails inside an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNull()
+    step = df.withColumn("__all", F.when(~closes, listed)).withColumn("__doc", _leaf(F.col("__all"), "$[0]"))
     step = step.withColumns(
         {
             "__ts": _leaf(F.col("__doc"), "$.timestamp"),
             "__pos": _leaf(F.col("__doc"), "$.position"),
             "__lat": _leaf(F.col("__doc"), "$.position.latitude"),
             "__lon": _leaf(F.col("__doc"), "$.position.longitude"),
-            "__object": F.col("__doc").isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+            "__object": F.col("__doc").isNotNull() & _leaf(F.col("__all"), "$[1]").isNull() & text.rlike(r"^\s*\{"),
         }
     )
     step = step.withColumns(

@@ -6,7 +6,7 @@ track that crosses the antimeridian covers a short arc across it. The
 smallest arc holding every fix is the whole circle less the widest empty gap
 between neighbouring fixes in longitude order, counting the wrap from the
 easternmost fix round to the westernmost. The gaps come from the skew-safe
-predecessor lookup, so a busy object-day is still spread over many tasks.
+predecessor lookup, so a busy object-day is still dealt over many tasks.
 """
 
 from collections.abc import Sequence
@@ -90,7 +90,8 @@ def antimeridian_crossings(fixes: DataFrame, keys: Sequence[str] = ("object_id",
     day. Object-days with one valid fix have no steps and count zero.
     """
     by = [*keys, "datestamp"]
-    usable = dedupe_by_minute(fixes, keys).where(valid_coordinates())
+    track = fixes.select(*by, "ingest_seq", "longitude", "latitude", "timestamp_utc")
+    usable = dedupe_by_minute(track, keys).where(valid_coordinates())
     paired = with_previous(usable, by, TIME_ORDER, ["longitude"])
     step = F.col("longitude") - F.col("prev_longitude")
     crosses = F.abs(step) > 180.0

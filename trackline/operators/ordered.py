@@ -3,12 +3,11 @@
 A plain ``lag`` over ``Window.partitionBy(group)`` sends each whole group to
 one task. One busy object can hold a large share of all fixes, so that task
 would carry it alone. Here the rows are first range-partitioned on the full
-(group, order) key: Spark samples the key distribution and cuts it into runs
-of similar size, so a hot group is spread over many runs while small groups
-share one. ``lag`` then runs inside each (group, run) slice, and the first row
-of every slice takes its predecessor from the last row of the preceding run
-that holds the same group. That fix-up table has one row per (group, run), a
-few more rows than there are groups.
+(group, order) key: Spark samples the key distribution and cuts it into slices
+of similar size, so a hot group is spread over many slices while small groups
+share one. ``lag`` then runs inside each (group, slice). Only the first row of a
+slice needs a row of an earlier one: a second ``lag`` runs over the first and
+last rows of a group's slices, a few rows for each.
 """
 
 from collections.abc import Sequence
@@ -16,14 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RUN = "__run"
-_POS = "__pos"
-_TAIL = "__tail"
-_HEAD = "__head"
-
-
-def _runs(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+_SLICE = "__slice"
+_PLACE = "__place"
+_EDGE = "__edge"
+_WITHIN = "__within_"
 
 
 def with_previous(
@@ -32,41 +27,36 @@ def with_previous(
     order: Sequence[str],
     values: Sequence[str],
     prefix: str = "prev_",
-    runs: int | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for every column ``v`` in ``values``: its value on the
     row just before in ascending ``order`` (NULL first, NaN last) within ``by``.
 
     The first row of each group gets NULL. ``order`` should be a total order
-    within a group; rows that tie on it must be interchangeable.
+    within a group; rows that tie on it must be interchangeable. ``slices`` is
+    the number of range partitions, spark.sql.shuffle.partitions if not given:
+    as in any shuffle, choose it so that a slice fits in a task's memory.
     """
     by, order, values = list(by), list(order), list(values)
-    runs = runs or _runs(df)
-    ranged = df.repartitionByRange(runs, *[F.col(c).asc_nulls_first() for c in by + order])
-    ranged = ranged.withColumn(_RUN, F.spark_partition_id())
+    keys = [F.col(c).asc_nulls_first() for c in by + order]
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    # Slice numbers are taken once, from the one shuffle that made the slices.
+    ranged = ranged.withColumn(_SLICE, F.spark_partition_id())
 
-    within = Window.partitionBy(*by, _RUN).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    local = ranged.select(
+    within = Window.partitionBy(*by, _SLICE).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    placed = ranged.select(
         "*",
-        *[F.lag(v).over(within).alias(prefix + v) for v in values],
-        F.row_number().over(within).alias(_POS),
+        *[F.lag(v).over(within).alias(_WITHIN + v) for v in values],
+        F.row_number().over(within).alias(_PLACE),
+        F.lead(F.lit(False), 1, True).over(within).alias(_EDGE),
     )
-
-    tails = ranged.groupBy(*by, _RUN).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias(_TAIL)
-    )
-    heads = tails.select(
-        *by, _RUN, F.lag(_TAIL).over(Window.partitionBy(*by).orderBy(_RUN)).alias(_HEAD)
-    ).where(F.col(_HEAD).isNotNull())
-
-    # Runs are consecutive key ranges, so each boundary between two runs is
-    # crossed by at most one group: heads has fewer rows than there are runs,
-    # whatever the data size, and is safe to broadcast.
-    joined = local.join(F.broadcast(heads), on=[*by, _RUN], how="left")
-    return joined.select(
+    # -1 brings a group's edge rows together; all others stay in their slices.
+    edge = F.when(F.col(_EDGE) | (F.col(_PLACE) == 1), F.lit(-1)).otherwise(F.col(_SLICE))
+    across = Window.partitionBy(*by, _EDGE).orderBy(_SLICE, _PLACE)
+    return placed.withColumn(_EDGE, edge).select(
         *[F.col(c) for c in df.columns],
         *[
-            F.when(F.col(_POS) == 1, F.col(_HEAD)[v]).otherwise(F.col(prefix + v)).alias(prefix + v)
+            F.when(F.col(_PLACE) == 1, F.lag(v).over(across)).otherwise(F.col(_WITHIN + v)).alias(prefix + v)
             for v in values
         ],
     )

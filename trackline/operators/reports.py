@@ -10,16 +10,19 @@ from trackline.operators.dedupe import distinct_fixes
 from trackline.schemas import FIX_COLUMNS, LOG_COLUMNS
 
 
-def parse_position_reports(reports: DataFrame) -> DataFrame:
+def parse_position_reports(reports: DataFrame, keep_payload: str = "all") -> DataFrame:
     """One row per distinct report with its outcome and, when accepted, the
     parsed longitude, latitude and timestamp_utc. Redelivered copies count once.
 
     Each report is decoded where it is read and only then deduplicated, so the
     shuffle carries the small decoded fields rather than the raw payload
     (error pages can be long); the payload travels only when a caller keeps it.
+    With keep_payload="rejected", accepted reports have a NULL payload from then on.
     A redelivered copy is the whole row again, so it decodes the same.
     """
     parsed = parse_payload(reports.select("object_id", "ingest_seq", "received_at", "payload"), into="__p")
+    if keep_payload == "rejected":
+        parsed = parsed.withColumn("payload", F.when(F.col("__p.outcome") != ACCEPTED, F.col("payload")))
     return distinct_fixes(parsed).select(
         "object_id",
         "ingest_seq",

@@ -100,9 +100,11 @@ def serving_duplicate_audit(speed: DataFrame, last_position: DataFrame) -> DataF
 
 
 def speeds_match(a, b):
-    """Equal within a relative 1e-9, or both NULL."""
+    """Equal within a relative 1e-9, or both NULL. NaN matches nothing, though
+    Spark would take it for equal to itself and above every number."""
+    number = ~F.isnan(a) & ~F.isnan(b)
     return (a.isNull() & b.isNull()) | (
-        F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+        number & (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
     )
 
 

@@ -9,6 +9,15 @@ from trackline.operators.dedupe import dedupe_by_minute
 from trackline.operators.segments import COORDINATE_ORDER, TIME_ORDER, previous_fix, segments, with_distance
 
 
+TRACK_COLUMNS = ["datestamp", "ingest_seq", "longitude", "latitude", "timestamp_utc"]
+
+
+def _deduped(fixes: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The track without superseded same-minute writes; only its own columns are
+    read and shuffled, not the long file keys."""
+    return dedupe_by_minute(fixes.select(*keys, *TRACK_COLUMNS), [*keys, *within])
+
+
 def mean_segment_distance(segs: DataFrame, by: Sequence[str]) -> DataFrame:
     """avg_speed: mean of the non-NULL segment distances per group, NULL if none.
 
@@ -34,13 +43,18 @@ def daily_avg_speed_by_time(fixes: DataFrame, keys: Sequence[str] = ("object_id"
 
 def daily_avg_speed_by_time_deduped(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
     """The recommended figure: superseded same-minute writes dropped, time order."""
-    return daily_avg_speed_by_time(dedupe_by_minute(fixes, keys), keys)
+    return daily_avg_speed_by_time(_deduped(fixes, keys), keys)
 
 
-def daily_summary(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
+def daily_summary(
+    fixes: DataFrame, keys: Sequence[str] = ("object_id",), days_apart: bool = False
+) -> DataFrame:
     """What the scheduled daily job writes: same-minute rewrites dropped, then
-    the coordinate-order mean per object and day."""
-    return daily_avg_speed(dedupe_by_minute(fixes, keys), keys)
+    the coordinate-order mean per object and day.
+
+    With ``days_apart``, a fix only replaces one filed under the same day, as if
+    each day were summarised by a run of its own."""
+    return daily_avg_speed(_deduped(fixes, keys, ["datestamp"] if days_apart else []), keys)
 
 
 def daily_speed_kmh(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
@@ -50,7 +64,7 @@ def daily_speed_kmh(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> D
     and propagates. speed_kmh is NULL when no hours are covered.
     """
     by = [*keys, "datestamp"]
-    deduped = dedupe_by_minute(fixes, keys).withColumn("__t", F.unix_seconds("timestamp_utc"))
+    deduped = _deduped(fixes, keys).withColumn("__t", F.unix_seconds("timestamp_utc"))
     paired = with_distance(previous_fix(deduped, TIME_ORDER, keys, extra=["__t"]))
     measured = paired.withColumn(
         "__hours", F.when(F.col("distance_km").isNotNull(), (F.col("__t") - F.col("prev___t")) / 3600.0)

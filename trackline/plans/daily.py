@@ -24,13 +24,14 @@ from trackline.schemas import (
     QUARANTINE,
     SPEED_SERVING,
 )
-from trackline.session import new_run_dir, use_utc
+from trackline.session import new_run_dir, remove_folder, use_utc
 from trackline.sources.position_log import read_day, read_or_empty, replace_days, write_positions
 from trackline.sources.serving import (
     ServingTables,
     create_serving_tables,
     load_avg_speed,
     load_last_position,
+    register_loads,
     read_avg_speed,
     read_last_position,
     read_summaries,
@@ -72,6 +73,12 @@ def _stage(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 # Ingest -------------------------------------------------------------------
 
 
+def _only_days_of(table: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """The day folders of ``table`` that ``rows`` have values of. The days are at
+    most those of the calendar, and broadcasting them prunes the folders read."""
+    return table.join(F.broadcast(rows.select(day).distinct()), day, "left_semi")
+
+
 def ingest_reports(
     spark: SparkSession, reports: DataFrame, log_path: str, quarantine_path: str, run_dir: str
 ) -> DataFrame:
@@ -85,22 +92,26 @@ def ingest_reports(
     """
     use_utc(spark)
     # Decoded once and kept: both the accepted fixes and the rejects come from it.
-    parsed = _stage(parse_position_reports(reports), run_dir, "parsed")
+    parsed = _stage(parse_position_reports(reports, keep_payload="rejected"), run_dir, "parsed")
     keys = ["object_id", "ingest_seq", "datestamp"]
     accepted = accepted_fixes(parsed)
-    # One value per UTC day: the list is bounded by the calendar, not the data.
-    days = [row[0] for row in accepted.select("datestamp").distinct().collect()]
-    known = read_or_empty(spark, log_path, POSITION_LOG).where(F.col("datestamp").isin(days)).select(*keys)
+    known = _only_days_of(read_or_empty(spark, log_path, POSITION_LOG), accepted, "datestamp").select(*keys)
     fresh = _stage(accepted.join(known, on=keys, how="left_anti"), run_dir, "fresh")
 
-    quarantined = read_or_empty(spark, quarantine_path, QUARANTINE).select("object_id", "ingest_seq")
-    rejects = rejected_reports(parsed).join(quarantined, on=["object_id", "ingest_seq"], how="left_anti")
+    # A redelivered report is the same row again, with the same landing day.
+    rejects = rejected_reports(parsed)
+    quarantined = read_or_empty(spark, quarantine_path, QUARANTINE)
+    quarantined = _only_days_of(quarantined, rejects, "received_date").select("object_id", "ingest_seq")
+    rejects = rejects.join(quarantined, on=["object_id", "ingest_seq"], how="left_anti")
     rejects = _stage(rejects, run_dir, "rejected")
 
     rejects.hint("rebalance", "received_date").write.mode("append").partitionBy("received_date").parquet(
         quarantine_path
     )
     write_positions(fresh, log_path)
+    # The returned fixes are read from their own copy; the other two have served.
+    for name in ("parsed", "rejected"):
+        remove_folder(spark, f"{run_dir}/{name}")
     return fresh.select(*FIX_COLUMNS)
 
 
@@ -203,6 +214,7 @@ def publish_rows(
     last = last.join(F.broadcast(days), "datestamp")
     load_avg_speed(speed_rows, tables, mode)
     load_last_position(last, tables, mode)
+    register_loads(spark, database)
     return days
 
 
@@ -225,14 +237,18 @@ def publish_day(
     mode: str = "replace",
     database: str | None = None,
     run_dir: str | None = None,
+    loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Publish the day before as_of: its current summaries into the speed table
     and each object's last-written fix into the last-position table.
 
-    Fails, loading nothing, when the day has no fixes or no summary. The
-    loads carry the current run's write time as loaded_at, so publishing the
-    same run twice gives the same tables.
+    Fails, loading nothing, when the day has no fixes or no summary. Rows carry
+    ``loaded_at``, the time of this load. When replacing, it may be left out: the
+    current run's write time then stands in, so publishing the same run twice
+    gives the same tables. Appended loads are told apart by it and need it.
     """
+    if mode == "append" and loaded_at is None:
+        raise ValueError("an appended load needs its own loaded_at")
     use_utc(spark)
     day = F.lit(as_date(as_of) - dt.timedelta(days=1))
     label = as_date(as_of) - dt.timedelta(days=1)
@@ -244,8 +260,9 @@ def publish_day(
     if current.isEmpty():
         raise MissingDayError(f"no summary for {label}")
     written = day_summaries.join(current.select("datestamp", "run_id").distinct(), ["datestamp", "run_id"])
-    loaded_at = written.groupBy("datestamp").agg(F.max("written_at").alias("loaded_at"))
-    speed_rows = current.join(loaded_at, "datestamp").select("object_id", "avg_speed", "datestamp", "loaded_at")
+    load_time = F.max("written_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    times = written.groupBy("datestamp").agg(load_time.alias("loaded_at"))
+    speed_rows = current.join(times, "datestamp").select("object_id", "avg_speed", "datestamp", "loaded_at")
     loads = publish_rows(spark, speed_rows, day_fixes, tables, mode, database)
     loads = _stage(loads, run_dir, "loads") if run_dir else loads
     return read_published(spark, tables, loads)
@@ -270,10 +287,10 @@ def republish_all_days(
     create_serving_tables(spark, tables, database)
     last = last_position_by_arrival(fixes.join(F.broadcast(loaded_at.select("datestamp")), "datestamp", "left_semi"))
     last = last.join(F.broadcast(loaded_at), "datestamp")
-    speed_rows.write.mode("overwrite").partitionBy("datestamp").parquet(tables.avg_speed)
-    last.select(*read_last_position(spark, tables).columns).write.mode("overwrite").partitionBy(
-        "datestamp"
-    ).parquet(tables.last_position)
+    last = last.select(*LAST_POSITION_SERVING.fieldNames())
+    for rows, path in ((speed_rows, tables.avg_speed), (last, tables.last_position)):
+        rows.hint("rebalance", "datestamp").write.mode("overwrite").partitionBy("datestamp").parquet(path)
+    register_loads(spark, database)
     return read_published(spark, tables)
 
 

@@ -12,7 +12,7 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV folder with a header row."""
+    """Write a CSV folder; each of its files begins with a header row."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 

@@ -13,13 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over every task slot when it arrives in fewer
-    partitions than the cluster has, so CPU-heavy row work (JSON decoding)
-    is not left to one task. A large input already has many splits and is
-    returned as it is, without a shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

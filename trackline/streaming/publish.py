@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from trackline.operators.summaries import current_runs, current_speed_summaries
 from trackline.plans.daily import publish_rows, read_published
-from trackline.schemas import SPEED_SUMMARIES
+from trackline.schemas import POSITION_LOG, SPEED_SUMMARIES
 from trackline.sources.position_log import read_or_empty
 from trackline.sources.serving import ServingTables
 from trackline.streaming.common import overwrite_partitions, start
@@ -33,7 +33,7 @@ def read_summary_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 
 def publish_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, log: DataFrame, tables: ServingTables, state: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str, tables: ServingTables, state: str
 ) -> None:
     """Keep one micro-batch of summary rows and republish the days it touches."""
     rows = batch.select(*SPEED_SUMMARIES.fieldNames())
@@ -50,12 +50,14 @@ def publish_batch(
     speed_rows = current.join(F.broadcast(loaded_at), "datestamp").select(
         "object_id", "avg_speed", "datestamp", "loaded_at"
     )
+    # Read anew in every batch: the day's log files may have landed since the start.
+    log = read_or_empty(spark, log_path, POSITION_LOG)
     publish_rows(spark, speed_rows, log.where(F.col("datestamp").isin(days)), tables, "replace")
 
 
 def start_publish(
     summaries: DataFrame,
-    log: DataFrame,
+    log_path: str,
     tables: ServingTables,
     checkpoint: str,
     state: str,
@@ -65,7 +67,7 @@ def start_publish(
     """Keep both serving tables equal, day by day, to the runs in force."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.sparkSession, batch, batch_id, log, tables, state)
+        publish_batch(batch.sparkSession, batch, batch_id, log_path, tables, state)
 
     return start(summaries, handle, checkpoint, "publish_summaries", available_now, processing_time)
 
