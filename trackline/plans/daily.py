@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.operators.days import previous_day
+from trackline.operators.dedupe import dedupe_by_minute
 from trackline.operators.positions import last_position_by_arrival
 from trackline.operators.serving import restate_last_position_serving, restate_speed_serving
 from trackline.operators.reports import accepted_fixes, parse_position_reports, rejected_reports
@@ -115,6 +116,18 @@ def ingest_reports(
     return fresh.select(*FIX_COLUMNS)
 
 
+def rebuild_log(spark: SparkSession, landings: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
+    """Replace the whole log, and the quarantine, by what the raw landings give:
+    of an object's accepted reports in one UTC minute, only the last stays. The
+    same landings give the same log. Returns the rebuilt log."""
+    use_utc(spark)
+    parsed = parse_position_reports(landings, keep_payload="rejected")
+    rejects = rejected_reports(parsed).hint("rebalance", "received_date")
+    rejects.write.mode("overwrite").partitionBy("received_date").parquet(quarantine_path)
+    write_positions(dedupe_by_minute(accepted_fixes(parsed)), log_path, mode="overwrite")
+    return read_or_empty(spark, log_path, POSITION_LOG)
+
+
 # Summaries ------------------------------------------------------------------
 
 

@@ -66,7 +66,10 @@ QUARANTINE = _schema(
     ("received_date", DateType()),
 )
 
+OBJECTS = _schema(("object_id", LongType()), ("object_class", StringType()))
+
 TABLES = {
+    "objects": OBJECTS,
     "position_reports": POSITION_REPORTS,
     "position_log": POSITION_LOG,
     "speed_summaries": SPEED_SUMMARIES,
