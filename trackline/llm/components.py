@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.llm.tables import staged
+from trackline.session import new_run_dir, remove_folder
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -39,10 +40,12 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
     with repeats. Returns (node, component) for every linked node, where
     component is the smallest node that can be reached from it."""
     links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v")
-    links = staged(links.distinct(), job)
-    seen = None
+    spark, folder = links.sparkSession, new_run_dir(links.sparkSession, job)
+    links = staged(links.distinct(), job, f"{folder}/0")
+    seen, turn = None, 0
     while (now := _fingerprint(links)) != seen:
-        seen = now
-        links = staged(_small_star(_large_star(links)), job)
+        seen, turn = now, turn + 1
+        links = staged(_small_star(_large_star(links)), job, f"{folder}/{turn}")
+        remove_folder(spark, f"{folder}/{turn - 1}")
     stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.union(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -53,7 +53,7 @@ def with_rarest_terms(windows: DataFrame, counts: DataFrame) -> DataFrame:
     in it. Windows with a term that occurs nowhere are left out. In a window of
     one word, both are that word."""
     places = windows.select("item_id", "window", F.posexplode("window").alias("at", "term"))
-    ranked = places.join(counts, "term", "left").groupBy("item_id", "window").agg(
+    ranked = places.join(broadcast_if_small(counts), "term", "left").groupBy("item_id", "window").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term"))).alias("terms")
     )
     second = F.coalesce(F.try_element_at("terms", F.lit(2)), F.col("terms")[0])
@@ -129,7 +129,7 @@ def contamination(
     everything if there are no items."""
     windows = staged(item_windows(items, item_id_col, item_text_col), "decontamination")
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
-    counts = term_counts(docs, broadcast_if_small(vocabulary), text_col)
+    counts = staged(term_counts(docs, broadcast_if_small(vocabulary), text_col), "decontamination")
     windows = staged(with_rarest_terms(windows, counts), "decontamination")
     index = staged(positional_index(docs, windows.select("term"), id_col, text_col), "decontamination")
 

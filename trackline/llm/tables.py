@@ -17,12 +17,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
+def staged(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder, or to ``path``, and read it back.
 
     Cuts the lineage: executors lost later cost no recomputation of ``df``.
     """
-    path = new_run_dir(df.sparkSession, job)
+    path = path or new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
