@@ -2,8 +2,8 @@
 
 Poor documents go, one of each group of near-duplicates stays, documents that
 repeat benchmark passages go, personal data is replaced, and what is left is
-encoded. Each stage reads what the one before it wrote, so a failure costs one
-stage at most.
+encoded. Each stage reads what the one before it wrote, so executors lost on the
+way cost no earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackline.llm import bpe, decontamination, pii, quality, simhash
 from trackline.llm.tables import broadcast_if_small, read_texts, whole_text
-from trackline.session import new_run_dir
+from trackline.session import new_run_dir, remove_folder
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -69,4 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{at}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if at:
+            remove_folder(spark, f"{folder}/{at - 1}")
     return docs

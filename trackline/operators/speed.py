@@ -35,6 +35,14 @@ def daily_avg_speed(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> D
     )
 
 
+def daily_avg_speed_and_fixes(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
+    """daily_avg_speed with the number of fixes, counted in the same pass."""
+    by = [*keys, "datestamp"]
+    return segments(fixes, COORDINATE_ORDER, keys).groupBy(*by).agg(
+        F.avg("distance_km").alias("avg_speed"), F.count("*").alias("fixes")
+    )
+
+
 def daily_avg_speed_by_time(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:
     """The same mean with fixes paired in time order, along the path travelled."""
     by = [*keys, "datestamp"]

@@ -25,7 +25,7 @@ from trackline.schemas import (
     QUARANTINE,
     SPEED_SERVING,
 )
-from trackline.session import new_run_dir, remove_folder, use_utc
+from trackline.session import remove_folder, use_utc
 from trackline.sources.position_log import read_day, read_or_empty, replace_days, write_positions
 from trackline.sources.serving import (
     ServingTables,

@@ -1,7 +1,6 @@
 """Track jobs over the position log: segments, daily speeds and last positions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackline.operators import extent, positions, speed
 from trackline.operators.dedupe import dedupe_by_minute as dedupe_minutes
@@ -110,12 +109,9 @@ def compare_speed_orderings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each object-day's avg_speed paired in coordinate order beside time order, with fix counts."""
     log = _log(spark, tables_dir)
     by = ["object_id", "datestamp"]
-    coord = speed.daily_avg_speed(log).withColumnRenamed("avg_speed", "speed_by_coordinate")
+    coord = speed.daily_avg_speed_and_fixes(log).withColumnRenamed("avg_speed", "speed_by_coordinate")
     timed = speed.daily_avg_speed_by_time(log).withColumnRenamed("avg_speed", "speed_by_time")
-    counts = log.groupBy(*by).agg(F.count(F.lit(1)).alias("fixes"))
-    return coord.join(timed, on=by).join(counts, on=by).select(
-        *by, "speed_by_coordinate", "speed_by_time", "fixes"
-    )
+    return coord.join(timed, on=by).select(*by, "speed_by_coordinate", "speed_by_time", "fixes")
 
 
 COMPARE_SPEED_ORDERINGS_SQL = f"""
