@@ -7,8 +7,14 @@ from trackline.session import new_run_dir
 from trackline.sources.tables import table_path
 
 
+# Texts that Spark hands to Python at a time. Its default suits rows of numbers.
+BATCH_TEXTS = 1_000
+
+
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` with the schema found in its files."""
+    """``<folder>/<name>.parquet`` with the schema found in its files. Also sets the
+    session to hand rows to Python in batches that suit whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     return spark.read.parquet(table_path(folder, name))
 
 
