@@ -11,7 +11,7 @@ cost nothing.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import broadcast_if_small, read_texts, staged
+from trackline.llm.tables import broadcast_if_small, read_texts, row_key, staged
 
 WINDOW_WORDS = 13
 # Closes every document in the index; its position is the number of words.
@@ -121,17 +121,18 @@ def contamination(
     item_text_col: str = "text",
     one_in: int = 20,
 ) -> DataFrame:
-    """Per row of ``docs``, whose ids must differ: (doc_id, n_words, n_hit, items,
+    """Per row of ``docs``, repeated ones too: (doc_id, n_words, n_hit, items,
     contaminated). A word is hit if it lies inside an occurrence of a window;
     ``items`` are the ids, as sorted strings, of the items that the windows come
     from; a document is contaminated if at least one word in ``one_in`` is hit, and
     one at least. A NULL or empty text has no words and is clean, and so is
     everything if there are no items."""
+    docs = docs.select(row_key(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
     windows = staged(item_windows(items, item_id_col, item_text_col), "decontamination")
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
-    counts = staged(term_counts(docs, broadcast_if_small(vocabulary), text_col), "decontamination")
+    counts = staged(term_counts(docs, broadcast_if_small(vocabulary), "text"), "decontamination")
     windows = staged(with_rarest_terms(windows, counts), "decontamination")
-    index = staged(positional_index(docs, windows.select("term"), id_col, text_col), "decontamination")
+    index = staged(positional_index(docs, windows.select("term"), "doc_id", "text"), "decontamination")
 
     matches = staged(phrase_matches(index, windows), "decontamination")
     matched_items = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
@@ -145,7 +146,7 @@ def contamination(
     lengths = index.where(F.col("term") == END).select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return lengths.join(hits, "doc_id", "left").select(
-        "doc_id",
+        F.col("doc_id.id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import read_texts, staged, whole_text
+from trackline.llm.tables import read_texts, row_key, staged, whole_text
 
 # Kind, pattern, the group that must be long enough, and its least length.
 KNOWN_KINDS = [
@@ -149,7 +149,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per row of ``docs`` (id_col, spans): an array of (start, end, kind), by start
     and then by kind as KNOWN_KINDS lists them, random strings last. Offsets are
     code points, the end exclusive. A random string within a span of a known kind
-    is not given again. NULL and empty texts have no spans. Ids must differ."""
+    is not given again. NULL and empty texts have no spans. Repeated rows each count."""
     text = F.col("text")
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
 
@@ -159,13 +159,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = F.concat(*[spans(kind, pattern, group, least, _HINTS[kind]) for kind, pattern, group, least in KNOWN_KINDS])
     long = spans(RANDOM, _LONG_STRING, 0, LEAST_RANDOM, _LONG_STRING)
     strings = F.transform(long, lambda s: F.struct(s.alias("span"), F.substr(text, s["start"] + 1, s["end"] - s["start"]).alias("string")))
-    found = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    found = docs.select(row_key(id_col, text_col).alias("id"), whole_text(text_col).alias("text"))
     found = staged(found.select("id", known.alias("known"), strings.alias("strings")), "secrets")
 
     tested = found.select("id", "known", F.explode("strings").alias("s")).select("id", "known", "s.span", "s.string")
     inside = F.exists("known", lambda k: (k["start"] <= F.col("span.start")) & (F.col("span.end") <= k["end"]))
     new = random_strings(tested.where(~inside).select("id", "span", "string"))
-    new = new.groupBy("id").agg(F.collect_list("span").alias("random"))
+    new = new.groupBy("id").agg(F.collect_set("span").alias("random"))
 
     names = F.array(*[F.lit(kind) for kind, *_ in KNOWN_KINDS], F.lit(RANDOM))
     ordered = F.array_sort(
@@ -175,7 +175,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         )
     )
     spans_only = F.transform(ordered, lambda s: s["span"])
-    return found.join(new, "id", "left").select(F.col("id").alias(id_col), spans_only.alias("spans"))
+    return found.join(new, "id", "left").select(F.col("id.id").alias(id_col), spans_only.alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

@@ -23,6 +23,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id, or have none, by their texts; only copies
+    of a row share a key. Spark takes keys with a NULL id for equal too."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+
+
 def staged(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder, or to ``path``, and read it back.
 
