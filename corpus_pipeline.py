@@ -15,10 +15,20 @@ from trackline.session import new_run_dir, remove_folder
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those listed; rows that share an id stay or go together."""
+    """``docs`` without those listed; rows that share an id stay or go together,
+    and rows without one stay."""
     return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _without_copied_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with rows of the same id and text once. Only texts whose id occurs
+    more than once are shuffled."""
+    repeated = docs.select("doc_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = broadcast_if_small(repeated.select("doc_id"))
+    copied = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(copied).select(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.corpus_model(spark, sf_dir)
@@ -28,7 +38,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
     groups = simhash.near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id != component_id"))
+    return _without_copied_rows(_without(docs, groups.where("doc_id != component_id")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
