@@ -7,6 +7,8 @@ prediction stands only if the paragraph also shares its wording with a notice of
 that family.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,19 +25,25 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT license",
         "This project is licensed under the terms of the MIT license.",
+        "MIT License",
+        "License: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction. License MIT",
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
         "SPDX-License-Identifier: MIT",
     ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Released under the Apache 2.0 license",
+        "Apache License",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and or modify it under the terms of the GNU General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "Licensed under the GPL version 3 or later",
         "Released under the GNU GPL license",
         "SPDX-License-Identifier: GPL-3.0-or-later",
@@ -43,22 +51,30 @@ NOTICES = {
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "Licensed under the LGPL version 3",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "AGPL": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "Licensed under the AGPL version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Licensed under the BSD license",
         "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted. BSD License",
+        "BSD License",
+        "License: BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
         "Licensed under the Mozilla Public License, version 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ],
@@ -82,8 +98,8 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
-# Every notice holds one of these, so no other paragraph can share its wording.
-LEAD = r"(?i)licen[cs]e|rights reserved"
+# A paragraph with one of these is no sure example of ordinary text.
+LEAD = r"(?i)licen[cs]e|rights reserved|redistribution and use"
 
 ORDINARY_DOCUMENTS = 1_000
 ORDINARY_PARAGRAPHS = 5_000
@@ -99,8 +115,13 @@ class LicenseModel:
     least: float
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once, also for functions of elements."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _words(text: Column) -> Column:
-    plain = F.regexp_replace(F.lower(text), r"\d+(\.\d+)*", "0")
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\d+(\.\d+)*", "0")
     return F.array_remove(F.split(plain, r"[^\p{L}0]+"), "")
 
 
@@ -110,6 +131,23 @@ def _ngrams(words: Column, n: int) -> Column:
     return F.when(F.size(words) >= n, runs).otherwise(F.array().cast("array<string>"))
 
 
+def _runs(words: Column) -> Column:
+    """Runs of three words; fewer words are one run."""
+    return _once(words, lambda w: F.when(F.size(w) < 3, F.array(F.array_join(w, " "))).otherwise(_ngrams(w, 3)))
+
+
+def _plain_runs(notice: str) -> list[str]:
+    """The same runs as _runs gives."""
+    plain = re.sub(r"\d+(\.\d+)*", "0", notice.lower())
+    words = re.findall(r"[^\W\d_]+|0", plain)
+    return [" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))]
+
+
+NOTICE_RUNS = sorted({run for notices in NOTICES.values() for notice in notices for run in _plain_runs(notice)})
+# Enough characters at either side of a line break to hold two words.
+_EDGE = 60
+
+
 def _with_features(paragraphs: DataFrame) -> DataFrame:
     """Hashed runs of one to three words of column ``paragraph``, as ``features``."""
     words = paragraphs.withColumn("_words", _words(F.col("paragraph")))
@@ -119,7 +157,23 @@ def _with_features(paragraphs: DataFrame) -> DataFrame:
 
 
 def _paragraphs(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s*\n\s*"), lambda p: p != "")
+    """The lines of a text that are not empty. Lines over which the wording of a
+    notice runs on are one paragraph, as notices are often wrapped."""
+
+    def over_break(before: Column, after: Column) -> Column:
+        words = F.concat(F.slice(before, F.greatest(F.size(before) - 1, F.lit(1)), 2), F.slice(after, 1, 2))
+        runs = _once(words, lambda w: _ngrams(w, 3))
+        return (F.size(before) > 0) & (F.size(after) > 0) & F.exists(runs, lambda run: run.isin(NOTICE_RUNS))
+
+    def with_breaks(lines: Column) -> Column:
+        def with_break(line: Column, at: Column) -> Column:
+            following = F.left(F.coalesce(F.get(lines, at + 1), F.lit("")), F.lit(_EDGE))
+            runs_on = over_break(_words(F.right(line, F.lit(_EDGE))), _words(following))
+            return F.concat(line, F.when(runs_on, " ").otherwise("\n"))
+
+        return F.array_join(F.transform(lines, with_break), "")
+
+    return F.filter(F.split(_once(F.split(text, r"\n"), with_breaks), r"\s*\n\s*"), lambda p: p != "")
 
 
 def _probabilities(model: LogisticRegressionModel, paragraphs: DataFrame) -> DataFrame:
@@ -166,10 +220,12 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
 
     ``likeness`` is the share of three-word runs that the paragraph has in common
     with the nearest notice of its family, out of those of the shorter of the two.
-    NULL and empty texts have no notices.
+    One of fewer words must equal a notice. NULL and empty texts have no notices.
     """
-    text = docs.where(F.col(text_col).rlike(LEAD)).select(F.col(id_col), F.posexplode(_paragraphs(F.col(text_col))).alias("paragraph_no", "paragraph"))
-    scored = _probabilities(model.classifier, text.where(F.col("paragraph").rlike(LEAD)))
+    text = docs.select(F.col(id_col), F.posexplode(_paragraphs(F.col(text_col))).alias("paragraph_no", "paragraph"))
+    # Without a run in common the likeness is 0.
+    alike = F.exists(_runs(_words(F.col("paragraph"))), lambda run: run.isin(NOTICE_RUNS))
+    scored = _probabilities(model.classifier, text.where(alike))
     best = F.array_max(F.slice("_p", 2, len(FAMILIES) - 1))
     family = F.element_at(F.array(*[F.lit(f) for f in FAMILIES[1:]]), F.array_position(F.slice("_p", 2, len(FAMILIES) - 1), best).cast("int"))
     predicted = scored.where(1 - F.col("_p")[0] >= model.least).select(
@@ -177,9 +233,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     )
     rows = [(f, notice) for f, notices in NOTICES.items() for notice in notices]
     notices = docs.sparkSession.createDataFrame(rows, "family string, notice string")
-    notices = notices.select("family", _ngrams(_words(F.col("notice")), 3).alias("runs"))
+    notices = notices.select("family", _runs(_words(F.col("notice"))).alias("runs"))
     notices = notices.groupBy("family").agg(F.collect_list("runs").alias("notices"))
-    runs = F.array_distinct(_ngrams(_words(F.col("paragraph")), 3))
+    runs = F.array_distinct(_runs(_words(F.col("paragraph"))))
     compared = predicted.join(F.broadcast(notices), "family").withColumn("_runs", runs)
 
     def likeness(notice: Column) -> Column:
