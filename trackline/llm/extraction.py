@@ -28,6 +28,8 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Never text for readers.
 _HIDDEN = set("script style noscript template head title textarea select option button iframe svg object canvas audio video".split())
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that ends where another of its group begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _NAME = re.compile(r"[a-z]+")
@@ -70,6 +72,8 @@ class _Blocks(HTMLParser):
         del self.open[down_to:]
 
     def handle_starttag(self, tag, attrs):
+        if self.open and self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag == "br":
             self.pieces.append(" ")
             return
@@ -103,6 +107,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self.hidden:
             self.pieces.append(data)
             if self.links:
