@@ -58,6 +58,7 @@ _WORD = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][a-zß-öø-ÿа-яα-ω]+(?:-[A-ZÀ-ÖØ-Þ
 _NAME = re.compile(
     rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?[ ]({_WORD}(?:[ ]{_WORD})?)|((?:{'|'.join(_GIVEN)})[ ]{_WORD}))(?!\w)"
 )
+_MENTION = re.compile(rf"(?<!\w){_WORD}(?!\w)")
 # Where a number or name can begin: these two are quick to search for.
 _DIGITS = re.compile(r"[0-9][0-9 ().-]{5,}[0-9]")
 _CAPITALISED = re.compile(r"[A-ZÀ-ÞА-Я][a-zß-ÿа-я-]+")
@@ -69,7 +70,7 @@ _NUMBER = re.compile(
     r"(?P<ip>(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<card>(?:\d{4}[ -]){3}\d{1,7}(?!\d)|\d{13,19}(?!\d))"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4}(?!\d))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d))"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-](?:\(\d\)[ .-]?)?\d[ .-]|(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-]))\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d))"
     r"|(?P<digits>\+\d{8,15}(?!\d))"
     r")"
 )
@@ -179,9 +180,20 @@ SURROGATES: dict[str, Callable[[str, bytes], str]] = {
 }
 
 
+def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int, str]]:
+    """Where single words of ``names`` stand, also as a part of a double name."""
+    for match in _MENTION.finditer(text):
+        start = match.start()
+        for word in [match[0]] if match[0] in names else match[0].split("-"):
+            if word in names:
+                yield start, start + len(word), "name"
+            start += len(word) + 1
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, kind) of personal data, in order and without overlaps."""
-    found = []
+    """(start, end, kind) of personal data, in order and without overlaps. Words of
+    a name count wherever else they stand in the text."""
+    found, names = [], set()
     at = text.find("@")
     while at >= 0:
         local, domain = _LOCAL.search(text, max(0, at - 64), at), _DOMAIN.match(text, at + 1)
@@ -202,6 +214,9 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
     for word in _CAPITALISED.finditer(text):
         if word[0] in _LEADS and (match := _NAME.match(text, word.start())):
             found.append((*match.span(match.lastindex), "name"))
+            names.update(match[match.lastindex].split(" "))
+    if names := names.difference(TITLES):
+        found += _mentions(text, names)
     end = 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:
