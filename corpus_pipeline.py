@@ -6,27 +6,32 @@ encoded. Each stage reads what the one before it wrote, so executors lost on the
 way cost no earlier stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.llm import bpe, decontamination, pii, quality, simhash
-from trackline.llm.tables import broadcast_if_small, read_texts, whole_text
+from trackline.llm.tables import broadcast_if_small, read_texts, row_key, whole_text
 from trackline.session import new_run_dir, remove_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those listed; rows that share an id stay or go together,
-    and rows without one stay."""
-    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+# Ids can be missing or used again, so rows are told apart by id and text.
+def _key() -> Column:
+    return row_key("doc_id", "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose keys are listed in column ``key``."""
+    return docs.withColumn("key", _key()).join(broadcast_if_small(keys.select("key")), "key", "left_anti").select(*docs.columns)
 
 
 def _without_copied_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with rows of the same id and text once. Only texts whose id occurs
-    more than once are shuffled."""
-    repeated = docs.select("doc_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = broadcast_if_small(repeated.select("doc_id"))
-    copied = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(copied).select(*docs.columns)
+    """``docs`` with rows of the same id and text once. Only texts of rows that
+    occur more than once are shuffled."""
+    keyed = docs.withColumn("key", _key())
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = broadcast_if_small(repeated.select("key"))
+    copied = keyed.join(repeated, "key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return keyed.join(repeated, "key", "left_anti").unionByName(copied).select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +41,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    return _without_copied_rows(_without(docs, groups.where("doc_id != component_id")))
+    """Of each group of near-duplicates, the document with the smallest id; one
+    without an id only if none has any."""
+    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), _key().alias("key"))
+    groups = simhash.near_duplicate_groups(docs.select(ranked.alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select("doc_id.key").distinct()
+    return _without_copied_rows(_without(docs, others))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    found = decontamination.contamination(docs, read_texts(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    keyed = docs.select(_key().alias("key"), "text")
+    found = decontamination.contamination(keyed, read_texts(spark, sf_dir, "benchmark"), id_col="key")
+    return _without(docs, found.where("contaminated").select(F.col("doc_id").alias("key")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,16 @@ def test_one_of_each_group_stays(spark, make):
     assert _ids(pipeline.keep_one_of_near_duplicates(spark, docs.limit(0), "")) == []
 
 
+def test_rows_with_shared_or_missing_ids_are_judged_apart(spark, make, small_dir):
+    other = "Quite different words about ships, storms and lost cargo fill this second made-up text from end to end."
+    docs = make((3, PROSE), (5, PROSE), (5, other), (7, other), (None, PROSE), (None, "alone"), (None, "alone"))
+    kept = pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "alone"), (3, PROSE), (5, other)]
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
+    kept = pipeline.drop_benchmark_copies(spark, make((1, item), (1, PROSE), (None, item), (None, other)), small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (1, PROSE)]
+
+
 def test_benchmark_copies_go(spark, make, small_dir):
     item = spark.read.parquet(f"{small_dir}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
     docs = make((1, item), (2, PROSE), (3, None), (4, ""), (5, PROSE + item), (6, PROSE * 200))
