@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import read_texts, row_key, staged, whole_text
+from trackline.llm.tables import broadcast_if_small, read_texts, row_key, staged, whole_text
 
 # Kind, pattern, the group that must be long enough, and its least length.
 KNOWN_KINDS = [
@@ -128,12 +128,13 @@ def random_strings(strings: DataFrame, false_share: float = FALSE_SHARE) -> Data
 
     Among the strings of each band of lengths, those with the lowest p-values are
     taken as long as at most ``false_share`` of them are expected to be text
-    (Benjamini and Hochberg). P-values are rounded up to a tenth of a power of
-    ten, so that counting them is enough.
+    (Benjamini and Hochberg). A string counts once, however often it was copied.
+    P-values are rounded up to a tenth of a power of ten, so that counting them is
+    enough.
     """
     band = F.floor(F.length("string") / _BAND)
     level = F.least(F.floor(-F.log10(F.greatest("p_text", F.lit(1e-30))) * _STEPS), F.lit(30 * _STEPS))
-    tested = staged(randomness(strings).select("*", band.alias("band"), level.alias("level")), "secrets")
+    tested = staged(randomness(strings.select("string").distinct()).select("*", band.alias("band"), level.alias("level")), "secrets")
     fails = F.least("p_runs", "p_serial") < LEAST_CHANCE
     counts = tested.groupBy("band", "level").agg(F.count("*").alias("n"), F.count_if(~fails).alias("passed"))
     lower = Window.partitionBy("band").orderBy(F.desc("level"))
@@ -142,7 +143,10 @@ def random_strings(strings: DataFrame, false_share: float = FALSE_SHARE) -> Data
     accepted = counts.withColumn("share", share).where(F.col("share") <= false_share)
     # At most one row per band, and strings come in few lengths.
     least = accepted.groupBy("band").agg(F.min("level").alias("least"))
-    return tested.where(~fails).join(least, "band").where("level >= least").select(*strings.columns)
+    # Strings can be very long; their digests are short enough to send around.
+    digest = F.sha2(F.col("string").cast("binary"), 256).alias("digest")
+    random = tested.where(~fails).join(least, "band").where("level >= least").select(digest)
+    return strings.select("*", digest).join(broadcast_if_small(random), "digest", "left_semi").select(*strings.columns)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
