@@ -8,14 +8,15 @@ import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
-from trackline.llm import bpe, packing
+from trackline.llm import bpe, merge_tree, packing
+from trackline.llm.vocabulary import rank_file, tokenizer_folder
 
 PIECES = ["a", "don't", " ", "  ", "\n", "'l", "l ", "<|endoftext|>", "é", "日本", "9", "!", " я ", "🙂", "\t", "the of "]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(os.path.join(bpe.tokenizer_folder(), "byte_bpe_50k.json"))
+    return Tokenizer.from_file(os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
 
 
 def _texts():
@@ -38,6 +39,47 @@ def test_ids_equal_those_of_whole_texts(spark, tokenizer):
         assert row.back == row.text
 
 
+def test_white_space_of_any_length(spark, tokenizer):
+    texts = [" " * 2_000_000 + "end", "a" + "\n" * 2_000_000, "<|endoftext|>" + " \n" * 600_000 + "<|endoftext|>"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in rows.select("text", bpe.encode(F.col("text")).alias("found")).collect():
+        assert np.frombuffer(row.found, "<u4").tolist() == tokenizer.encode(row.text, add_special_tokens=False).ids
+    packed = packing.pack_documents(rows.where("doc_id = 0")).agg(F.sum("n_tokens")).first()[0]
+    assert packed == len(tokenizer.encode(texts[0]).ids) + 1
+
+
+def test_tables_without_rows(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert none.select(bpe.decode(bpe.encode(F.col("text")))).count() == 0
+    assert none.select(merge_tree.encode(F.col("text"), rank_file())).count() == 0
+
+
+def test_joined_halves_equal_the_encoding_of_the_whole():
+    encoding, tree = bpe.load_encoding(tokenizer_folder()), merge_tree.load_tree(rank_file())
+    rng = random.Random(8)
+    letters = ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for alphabet in ("ab", "the ", "aeiourstln", " \n", "-=") for _ in range(200)]
+    for text in [*_texts(), *letters, "ab" * 300_000, " " * 700_000]:
+        ids = tree.encode(text)
+        assert ids == encoding.encode_ordinary(text) and tree.decode(ids).decode() == text
+
+
+def test_joining_is_associative():
+    tree, rng = merge_tree.load_tree(rank_file()), random.Random(9)
+    for _ in range(300):
+        word = "".join(rng.choices("aeinrst", k=30)).encode()
+        first, second = sorted(rng.sample(range(1, 30), 2))
+        a, b, c = (tree.encode_match(part) for part in (word[:first], word[first:second], word[second:]))
+        assert tree.join(tree.join([*a], b), c) == tree.join([*a], tree.join([*b], c)) == tree.merged(word)
+
+
+def test_merge_tree_columns(spark):
+    rows = spark.createDataFrame([(1, None, 0), (1, "", 0), (None, "it's <|endoftext|>", 0)], "doc_id long, text string, ids int")
+    found = rows.withColumn("found", merge_tree.encode(F.col("text"), rank_file()))
+    found = found.withColumn("back", merge_tree.decode(F.col("found"), rank_file())).collect()
+    assert [row.back if row.back is None else bytes(row.back).decode() for row in found] == [row.text for row in found]
+    assert found[0].found is None and found[1].found == [] and 50256 not in found[2].found
+
+
 def test_shared_passages_are_cut_alike():
     passage = _texts()[-3]
     whole, moved = set(bpe.spans(passage)), set(bpe.spans("Something else before it. " + passage))
@@ -72,7 +114,7 @@ def test_packed_rows_hold_every_token_once(spark):
     texts = ["", None, "one two", "one two", "long " * 700, "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
     packed = packing.pack_documents(docs, row_tokens=128, window_tokens=500).collect()
-    encoding = bpe.load_encoding(bpe.tokenizer_folder())
+    encoding = bpe.load_encoding(tokenizer_folder())
     parts: dict[int, list] = {}
     for row in packed:
         ids, places = np.frombuffer(row.input_ids, "<u2"), np.frombuffer(row.position_ids, "<u2")

@@ -13,8 +13,6 @@ From such a place on, both encodings agree exactly, so the joined ids equal
 those of the whole text.
 """
 
-import base64
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,34 +23,24 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackline.llm.merge_tree import load_tree
 from trackline.llm.tables import read_texts, whole_text
-
-RANK_FILE = "byte_bpe_50k.tiktoken"
-END_OF_TEXT = "<|endoftext|>"
-# How the vocabulary's makers split text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from trackline.llm.vocabulary import END_OF_TEXT, SPLIT_PATTERN, rank_file, read_ranks, tokenizer_folder
 
 HASH_WINDOW = 16
 MEAN_CHUNK = 1024
 LEAST_CHUNK = 256
 CACHED_CHARS = 12_000_000
 
+# White space too long for the matcher of tiktoken, which gives up at a million.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 # Scripts written with spaces; others only get wider joins.
 _SYNC = re.compile(r"[A-Za-z0-9À-ÖØ-öø-ʯΑ-Ρα-ωА-я][ \n]")
 
 
-def tokenizer_folder(folder: str | None = None) -> str:
-    """``folder``, or what the environment variable TOKENIZER_DIR names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError("give the folder of tokenizer files or set TOKENIZER_DIR")
-    return folder
-
-
 @lru_cache(maxsize=2)
 def load_encoding(folder: str) -> tiktoken.Encoding:
-    with open(os.path.join(folder, RANK_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = read_ranks(rank_file(folder))
     return tiktoken.Encoding(
         "byte_bpe_50k",
         pat_str=SPLIT_PATTERN,
@@ -137,13 +125,24 @@ class ChunkCache:
 _CACHE: dict[str, ChunkCache] = {}
 
 
+def encode_whole(text: str, folder: str, special: bool = True) -> np.ndarray:
+    """Ids of a text, without reusing any. Unless ``special``, the strings of special
+    tokens are plain text."""
+    encoding = load_encoding(folder)
+    if not _LONG_SPACE.search(text):
+        return encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+    tree, ids = load_tree(rank_file(folder)), []
+    for part in text.split(END_OF_TEXT) if special else [text]:
+        ids += [*tree.encode(part), encoding.eot_token]
+    return np.array(ids[:-1])
+
+
 def encode_text(text: str, folder: str) -> bytes:
     """Ids of the whole text as little-endian unsigned 32-bit integers."""
-    encoding = load_encoding(folder)
     cache = _CACHE.setdefault(folder, ChunkCache())
 
     def encode(piece: str) -> bytes:
-        return encoding.encode_to_numpy(piece, allowed_special="all").astype("<u4").tobytes()
+        return encode_whole(piece, folder).astype("<u4").tobytes()
 
     out = []
     for piece, inside in spans(text):

@@ -16,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from trackline.llm.bpe import load_encoding, tokenizer_folder
+from trackline.llm.bpe import encode_whole, load_encoding
 from trackline.llm.tables import read_texts, whole_text
+from trackline.llm.vocabulary import tokenizer_folder
 
 ROW_TOKENS = 2048
 # Tokens that a task packs at a time.
@@ -136,8 +136,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding: tiktoken.Encoding = load_encoding(folder)
-        end = encoding.eot_token
+        end = load_encoding(folder).eot_token
         ids, parts, offsets, held = [], [], [], 0
 
         def flush() -> Iterator[pd.DataFrame]:
@@ -152,7 +151,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"]):
-                tokens = np.append(encoding.encode_to_numpy(text, disallowed_special=()), end).astype("<u2")
+                tokens = np.append(encode_whole(text, folder, special=False), end).astype("<u2")
                 for at in range(0, len(tokens), row_tokens):
                     ids.append(doc_id)
                     parts.append(tokens[at : at + row_tokens])
