@@ -20,12 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.llm.merge_tree import load_tree
-from trackline.llm.tables import broadcast_if_small, read_texts, staged, whole_text
+from trackline.llm.tables import broadcast_if_small, list_array, read_texts, staged, whole_text
 from trackline.llm.vocabulary import piece_file, rank_file
 
 # Characters of a range. Shorter texts are aligned in one go.
@@ -67,6 +68,12 @@ class Fragment(NamedTuple):
     same_bytes: bool = True
 
 
+@lru_cache(maxsize=1)
+def _id_texts() -> list[str]:
+    """Every id followed by each of the marks, in that order."""
+    return [f"{i}{mark}" for i in range(1 << ID_BITS) for mark in ",|;"]
+
+
 def closed_groups(tokens: np.ndarray) -> tuple[str, np.ndarray, int]:
     """Whole groups, given as tokens in order: their text, links and tokens of A."""
     if not len(tokens):
@@ -77,14 +84,12 @@ def closed_groups(tokens: np.ndarray) -> tuple[str, np.ndarray, int]:
     group = np.cumsum(closes) - closes
     order = np.argsort(2 * group + is_b, kind="stable")
     side, last = is_b[order], np.append(group[order][1:] != group[order][:-1], True)
-    mark = np.where(last, ";", np.where(np.append(side[1:], True) != side, "|", ","))
-    text = "".join([f"{i}{m}" for i, m in zip(ids[order].tolist(), mark.tolist())])
+    mark = np.where(last, 2, np.append(side[1:], True) != side)
+    text = "".join(map(_id_texts().__getitem__, (3 * ids[order] + mark).tolist()))
     # Two tokens overlap in one stretch without ends inside; each end closes one.
-    stretches = ends[~closes]
-    a, b = tokens[~is_b], tokens[is_b]
-    a_id = _ids(a)[np.searchsorted(a >> END_SHIFT, stretches)]
-    b_id = _ids(b)[np.searchsorted(b >> END_SHIFT, stretches)]
-    return text, a_id << ID_BITS | b_id, len(a)
+    a_id = ids[~is_b][(np.cumsum(~is_b) - ~is_b)[~closes]]
+    b_id = ids[is_b][(np.cumsum(is_b) - is_b)[~closes]]
+    return text, a_id << ID_BITS | b_id, len(tokens) - int(is_b.sum())
 
 
 def fragment(tokens: np.ndarray) -> Fragment:
@@ -183,7 +188,7 @@ def _aligned(whole: Fragment) -> tuple:
     """What is kept of a whole text, in the order of ALIGNED: each link once, with the
     number of times it occurs."""
     if not whole.same_bytes or not whole.cut:
-        return 0, 0, 0, "", [], []
+        return 0, 0, 0, "", _NO_TOKENS, _NO_TOKENS
     # A text begins where both tokenizers do, so its head is a group of its own.
     head, links, n_a = closed_groups(whole.head)
     groups, links, n_a = head + whole.groups, np.concatenate([links, whole.links]), n_a + whole.n_a
@@ -240,11 +245,13 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folde
     """
     ranks, pieces = rank_file(folder), piece_file(folder)
 
-    @F.pandas_udf(ALIGNED)
-    def aligned(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(ALIGNED)
+    def aligned(texts: pa.Array) -> pa.Array:
         pair = load_pair(ranks, pieces)
-        columns = [field.split()[0] for field in ALIGNED.split(", ")]
-        return pd.DataFrame([_aligned(pair.fragment(text)) for text in texts], columns=columns)
+        *counts, digests, links, times = zip(*(_aligned(pair.fragment(text)) for text in texts.to_pylist()))
+        columns = [*(pa.array(c, pa.int64()) for c in counts), pa.array(digests, pa.string())]
+        columns += [list_array(links, np.int64), list_array(times, np.int32)]
+        return pa.StructArray.from_arrays(columns, [field.split()[0] for field in ALIGNED.split(", ")])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     is_long = F.length("text") > RANGE_CHARS

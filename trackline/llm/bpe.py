@@ -163,7 +163,8 @@ def encode(text: Column, folder: str | None = None) -> Column:
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: None if t is None else encode_text(t, folder))
 
-    return encoded(text)
+    # Ids are used more than once; Spark would encode anew for every use.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, folder: str | None = None) -> Column:

@@ -1,35 +1,43 @@
 """Byte-level BPE as a tree of joins.
 
-The vocabulary's split pattern cuts a text into matches, and each match is
-encoded on its own. A match that is no token itself is halved until its parts
-are, and the parts are joined back, neighbour by neighbour. Joining keeps the
-tokens of both sides but for a window around the seam, which is encoded anew and
-widened until it settles.
-
-What settles it: a row of tokens is the encoding of its bytes exactly if each
-token and the one after it are the encoding of theirs. Both sides have that
-property, so the joined row has it once the window does and meets the tokens
-outside it on the left and on the right. Joining is therefore associative, and a
-match of any length, such as a megabyte of letters or spaces, is encoded in
-almost linear time.
+A text is halved until its parts are short, the parts are encoded, and the ids of
+neighbours are joined back up the tree. Joining keeps the tokens of both sides but
+for a window around the seam, which is widened until nothing outside it can change
+and then encoded anew.
+
+The vocabulary's split pattern cuts a text into matches, each encoded on its own,
+and no match holds a space after another character. Such a space therefore begins
+a match wherever the halves were cut, and the window reaches from the last one on
+the left to the first one on the right.
+
+Where there is none, as in a megabyte of letters or of spaces, a match is a tree of
+its own: its bytes are halved until they are tokens. A row of tokens is the encoding
+of its bytes exactly if each token and the one after it are the encoding of theirs.
+Both sides have that property, so the joined row has it once the window does and
+meets the tokens outside it on the left and on the right. Both kinds of join are
+associative, and take almost linear time.
 """
 
+import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import read_texts, whole_text
+from trackline.llm.tables import list_array, read_texts, whole_text
 from trackline.llm.vocabulary import SPLIT_PATTERN, rank_file, read_ranks
 
-# Matches and pairs that a Python worker keeps the encoding of.
-KEPT_MATCHES = 200_000
+# Characters of a leaf, which is encoded in one go.
+LEAF_CHARS = 1024
+# Pairs of tokens that a Python worker keeps the encoding of.
 KEPT_PAIRS = 500_000
-# Longer matches are rare and not kept.
-KEPT_BYTES = 64
+
+# Python takes more characters for white space than the split pattern does.
+_MATCH_START = re.compile(r"(?<=\S)[ \n]")
 
 
 class MergeTree:
@@ -40,7 +48,7 @@ class MergeTree:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.kept: dict[str, list[int]] = {}
+        self.leaves = tiktoken.Encoding("leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pairs: dict[tuple[int, int], list[int]] = {}
 
     def merged(self, window: bytes) -> list[int]:
@@ -91,18 +99,40 @@ class MergeTree:
         half = 1 << ((len(match) - 1).bit_length() - 1)
         return self.join(self.encode_match(match[:half]), self.encode_match(match[half:]))
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for match in self.pattern.findall(text):
-            found = self.kept.get(match)
-            if found is None:
-                found = self.encode_match(match.encode())
-                if len(match) <= KEPT_BYTES:
-                    if len(self.kept) >= KEPT_MATCHES:
-                        self.kept.clear()
-                    self.kept[match] = found
-            ids += found
-        return ids
+    def encode_window(self, window: str) -> list[int]:
+        """The encoding of a text that is short or has few places to halve it at."""
+        if len(window) <= LEAF_CHARS:
+            return self.leaves.encode_ordinary(window)
+        return [i for match in self.pattern.findall(window) for i in self.encode_match(match.encode())]
+
+    def join_at(self, text: str, start: int, seam: int, stop: int, left: list[int], right: list[int]) -> list[int]:
+        """The encoding of ``text[start:stop]`` from those of its parts before and after
+        ``seam``; ``left`` is used up."""
+        begin, reach = None, 32
+        while begin is None and seam - reach // 4 > start:
+            places = _MATCH_START.finditer(text, max(start + 1, seam - reach), seam)
+            begin, reach = max((m.start() for m in places), default=None), 4 * reach
+        begin = start if begin is None else begin
+        after = _MATCH_START.search(text, seam, stop)
+        end = after.start() if after else stop
+        if end == seam:
+            return left + right
+        dropped = len(text[begin:seam].encode())
+        while dropped:
+            dropped -= len(self.tokens[left.pop()])
+        at, dropped = 0, len(text[seam:end].encode())
+        while dropped:
+            dropped -= len(self.tokens[right[at]])
+            at += 1
+        return left + self.encode_window(text[begin:end]) + right[at:]
+
+    def encode(self, text: str, start: int = 0, stop: int | None = None) -> list[int]:
+        """The ids of ``text[start:stop]``."""
+        stop = len(text) if stop is None else stop
+        if stop - start <= LEAF_CHARS or not _MATCH_START.search(text, start + 1, stop):
+            return self.encode_window(text[start:stop])
+        half = (start + stop) // 2
+        return self.join_at(text, start, half, stop, self.encode(text, start, half), self.encode(text, half, stop))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of any row of tokens: those of its parts, one after the other."""
@@ -119,21 +149,23 @@ def encode(text: Column, path: str) -> Column:
     """The ids of each text as an array. Strings of special tokens are plain text.
     NULL gives NULL, an empty text an empty array."""
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
         tree = load_tree(path)
-        return pd.Series([None if t is None else np.array(tree.encode(t), dtype=np.int32) for t in texts], dtype=object)
+        return list_array([None if t is None else np.array(tree.encode(t), dtype=np.int32) for t in texts.to_pylist()], np.int32)
 
-    return encoded(text)
+    # Ids are used more than once; Spark would encode anew for every use.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, path: str) -> Column:
     """The bytes that ids stand for. NULL gives NULL."""
 
-    @F.pandas_udf("binary")
-    def decoded(batch: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decoded(batch: pa.Array) -> pa.Array:
         tree = load_tree(path)
-        return pd.Series([None if ids is None else tree.decode(ids.tolist()) for ids in batch], dtype=object)
+        rows = (row.values for row in batch)
+        return pa.array([None if ids is None else tree.decode(ids.to_numpy().tolist()) for ids in rows], pa.binary())
 
     return decoded(ids)
 

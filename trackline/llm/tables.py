@@ -1,5 +1,7 @@
 """Reading text tables and keeping intermediate results in the shared folder."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def staged(df: DataFrame, job: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def list_array(rows: list[np.ndarray | None], dtype: type) -> pa.Array:
+    """An Arrow array of arrays, made from their numbers all at once."""
+    ends = np.cumsum([0, *(0 if row is None else len(row) for row in rows)], dtype=np.int32)
+    numbers = pa.array(np.concatenate([np.array([], dtype=dtype), *(row for row in rows if row is not None)]))
+    absent = pa.array([row is None for row in rows], pa.bool_())
+    return pa.ListArray.from_arrays(ends, numbers, mask=absent)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
