@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 from itertools import product
 
@@ -41,12 +40,9 @@ def test_groups_equal_plain_comparison(spark):
     texts += [" ".join(words[-4:])] * 6 + [None, "", "   "]
     ids = [None if i == 5 else i // 2 for i in range(len(texts))]  # some ids repeat
     counts: Counter = Counter()
-    for doc_id, text in zip(ids, texts):
+    for text in texts:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
             run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            drawn = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            if drawn % 199 == 0:
-                run = run[: drawn % len(run)] + run[drawn % len(run) + 1 :]
             counts[run] += 1
     counts = Counter({w: n for w, n in counts.items() if len(w) >= 6 and n >= 5})
     near = {w: [v for v in counts if abs(len(v) - len(w)) < 2 and _near(v, w)] for w in counts}
@@ -64,7 +60,7 @@ def test_groups_equal_plain_comparison(spark):
 
     # Extra columns may have the names that are used inside.
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in zip(ids, texts)], "doc_id long, text string, word string, n int")
-    found = spelling.variant_groups(spelling.count_words(docs))
+    found = spelling.variant_groups(spelling.count_words(spelling.text_words(docs)))
     assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in found.collect()} == expected
     assert found.count() == len(expected)
-    assert spelling.variant_groups(spelling.count_words(docs.limit(0))).count() == 0
+    assert spelling.variant_groups(spelling.count_words(spelling.text_words(docs.limit(0)))).count() == 0

@@ -14,40 +14,31 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.llm.automata import Acceptor, one_edit_pairs
-from trackline.llm.tables import read_texts, staged
+from trackline.llm.tables import staged
 
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 # A variant's form occurs at least so many times as often.
 FORM_RATIO = 5
-# One in so many occurrences loses a letter.
-SLIP_EVERY = 199
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def with_slip(word: Column, doc_id: Column) -> Column:
-    """``word``, in one of SLIP_EVERY documents without one of its letters. Which ones
-    follows from the word and the document alone."""
-    drawn = F.crc32(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), word).cast("binary"))
-    at = (drawn % F.length(word)).cast("int")
-    shorter = F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))
-    return F.when(drawn % SLIP_EVERY == 0, shorter).otherwise(word)
-
-
-def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``word`` and ``n`` for words of Latin letters, A-Z in lower case, of LEAST_LENGTH
-    letters and LEAST_COUNT occurrences or more, after :func:`with_slip`. NULL texts
-    have no words."""
+def text_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``word`` for every run of LEAST_LENGTH or more Latin letters, with
+    A-Z in lower case. NULL texts have no words."""
     lowered = F.translate(F.col(text_col), UPPER, LOWER)
-    # Slips only shorten words, so short ones need not be taken out of the text.
     runs = F.regexp_extract_all(lowered, F.lit(rf"[a-zÀ-ÿ]{{{LEAST_LENGTH},}}"), 0)
-    words = docs.select(F.col(id_col).alias("doc_id"), F.explode(runs).alias("word"))
-    words = words.select(with_slip(F.col("word"), F.col("doc_id")).alias("word"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.explode(runs).alias("word"))
+
+
+def count_words(words: DataFrame) -> DataFrame:
+    """``word`` and ``n`` for those in column ``word`` with LEAST_LENGTH letters and
+    LEAST_COUNT occurrences or more."""
     counts = words.where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
     return counts.where(F.col("n") >= LEAST_COUNT)
 
@@ -136,9 +127,3 @@ def variant_groups(words: DataFrame) -> DataFrame:
     near = staged(near, "spelling")
     roots = with_roots(near.where("form IS NOT NULL"))
     return near.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
-
-
-def document_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words of all ``documents`` with the form each is a variant of."""
-    found = variant_groups(count_words(read_texts(spark, sf_dir, "documents")))
-    return found.select("word", "form", "root", "n", "n_near", "form_n")
