@@ -1,10 +1,11 @@
 """Movement jobs on hand-worked tracks and against a plain search."""
 
 import datetime as dt
+import os
 
 import numpy as np
 
-from tests.duck import diff
+from tests.duck import diff, duck
 from trackline.functions.orbits import EARTH_TURN, best_period
 from trackline.operators import approaches, movement, orbital
 from trackline.plans import movement as jobs
@@ -129,3 +130,63 @@ def test_near_fixes_across_midnight_pole_and_antimeridian(spark):
 
 def test_close_approaches_match_sql(spark, mid_dir, mid_duck):
     assert diff(jobs.close_approaches(spark, mid_dir), mid_duck, jobs.CLOSE_APPROACHES_SQL) == []
+
+
+def test_far_fix_between_near_ones_ends_a_stretch(spark):
+    rows = _track(1, [1.0, 1.0, 1.0, 9.0, 1.0, 1.0, 1.0]) + _track(2, [1.0, 9.0, 1.0, 1.0, 1.0, 1.0, 1.0])
+    found = movement.stationary_periods(spark.createDataFrame(rows, FIXES)).collect()
+    assert [(r.object_id, r.start_time.hour, r.fixes) for r in found] == [(2, 22, 5)]
+
+
+def test_stationary_periods_equal_plain_search(spark, mid_dir):
+    folder = os.path.join(os.path.dirname(mid_dir), "sf0.1")
+    con = duck(folder)
+    track = con.sql(f"SELECT object_id, t, latitude, longitude FROM ({jobs.VALID_TRACK_SQL}) ORDER BY object_id, t").fetchnumpy()
+    expected = set()
+    edges = [0, *(np.flatnonzero(np.diff(track["object_id"])) + 1).tolist(), len(track["t"])]
+    for start, end in zip(edges, edges[1:]):
+        t, lat, lon = (track[c][start:end] for c in ("t", "latitude", "longitude"))
+        found = movement.still_stretches(t, lat, lon, 1.0, 3.0)
+        expected |= {(int(track["object_id"][start]), int(t[a]), int(t[b]), b - a + 1) for a, b in found}
+    rows = jobs.stationary_periods(spark, folder).collect()
+    assert len(rows) == len(expected) > 400
+    assert {(r.object_id, int(r.start_time.timestamp()), int(r.end_time.timestamp()), r.fixes) for r in rows} == expected
+
+
+def test_running_distance_matches_sql_and_never_falls(spark, mid_dir, mid_duck):
+    assert diff(jobs.running_distance(spark, mid_dir), mid_duck, jobs.RUNNING_DISTANCE_SQL) == []
+    rows = _track(1, [1.0, 1.0, None, 1.1, 95.0, 1.1, 1.3] + [1.3] * 40 + [1.31])
+    found = movement.running_distance(spark.createDataFrame(rows + rows[:3], FIXES)).orderBy("timestamp_utc").collect()
+    totals = [r.total_km for r in found]
+    assert len(found) == 46 and totals[0] == 0 and totals == sorted(totals)
+    assert abs(totals[-1] - 0.31 * np.pi / 180 * 6371) < 1e-6
+
+
+def test_hourly_positions_match_sql(spark, mid_dir, mid_duck):
+    assert diff(jobs.hourly_positions(spark, mid_dir), mid_duck, jobs.HOURLY_POSITIONS_SQL, tol=1e-7) == []
+
+
+def test_hours_between_fixes(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    rows = [
+        (1, 1, 179.0, 0.0, at(210)), (1, 2, -179.0, 0.0, at(270)),  # midnight, across the antimeridian
+        (1, 3, -178.0, 0.0, at(270 + 421)),  # a minute over the limit
+        (2, 1, 10.0, 5.0, at(50)), (2, 2, 10.0, 5.0, at(70)), (2, 3, 12.0, 6.0, at(120)),
+        (3, 1, 10.0, 5.0, at(60)), (3, 2, 10.0, 5.0, at(130)),
+        (4, 1, None, 5.0, at(60)), (4, 2, 10.0, float("nan"), at(120)),
+    ]
+    objects = _objects(spark, (1, "surface"), (2, "surface"), (4, "surface"))
+    found = movement.hourly_positions(spark.createDataFrame(rows + rows[:3], FIXES), objects).orderBy("object_id", "hour").collect()
+    hours = [(r.object_id, (r.hour.hour - T0.hour) % 24, round(r.latitude, 6), round(abs(r.longitude), 6), r.nearest_seconds) for r in found]
+    assert hours == [(1, 4, 0, 180, 1800), (2, 1, 5, 10, 600), (2, 2, 6, 12, 0), (3, 1, 5, 10, 0)]
+
+
+def test_hourly_positions_of_orbital_craft_follow_the_orbit(spark):
+    polls = np.arange(600, 86_400, 900) // 60 * 60
+    rows = _orbit(1, polls)
+    found = movement.hourly_positions(spark.createDataFrame(rows, FIXES), _objects(spark, (1, "orbital"))).collect()
+    exact = {at: (lat, lon) for _, _, lon, lat, at in _orbit(1, np.arange(3600, 86_400, 3600))}
+    assert len(found) == 23
+    for r in found:
+        lat, lon = exact[r.hour.replace(tzinfo=dt.timezone.utc)]
+        assert abs(r.latitude - lat) < 0.01 and abs((r.longitude - lon + 180) % 360 - 180) < 0.01

@@ -256,3 +256,9 @@ def test_antimeridian_crossings_counts_each_way(spark):
     assert (got[1].steps, got[1].eastward_crossings, got[1].westward_crossings) == (4, 1, 1)
     assert (got[2].steps, got[2].eastward_crossings, got[2].westward_crossings) == (0, 0, 0)
     assert (got[3].steps, got[3].eastward_crossings, got[3].westward_crossings) == (1, 0, 1)
+
+
+def test_daily_summary_shuffles_twice_and_hashes(spark, small_dir):
+    log = read_table(spark, small_dir, "position_log")
+    plan = speed.daily_summary(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "SortAggregate" not in plan

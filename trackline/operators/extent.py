@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.operators.dedupe import dedupe_by_minute, distinct_fixes
-from trackline.operators.ordered import with_previous
+from trackline.operators.ordered import with_previous_in_group
 from trackline.operators.segments import TIME_ORDER
 
 EXTENT_COLUMNS = [
@@ -50,7 +50,7 @@ def daily_track_extent(fixes: DataFrame, keys: Sequence[str] = ("object_id",)) -
         fixes.where(valid_coordinates()).select(*keys, "ingest_seq", "datestamp", "latitude", "longitude"),
         [*keys, "ingest_seq"],
     )
-    paired = with_previous(usable, by, ["longitude"], ["longitude"])
+    paired = with_previous_in_group(usable, by, ["longitude"], ["longitude"])
     # The widest inner gap, ties to the smallest end longitude: structs compare
     # field by field, so maximise (gap, -end).
     gap = F.col("longitude") - F.col("prev_longitude")
@@ -92,7 +92,7 @@ def antimeridian_crossings(fixes: DataFrame, keys: Sequence[str] = ("object_id",
     by = [*keys, "datestamp"]
     track = fixes.select(*by, "ingest_seq", "longitude", "latitude", "timestamp_utc")
     usable = dedupe_by_minute(track, keys).where(valid_coordinates())
-    paired = with_previous(usable, by, TIME_ORDER, ["longitude"])
+    paired = with_previous_in_group(usable, by, TIME_ORDER, ["longitude"])
     step = F.col("longitude") - F.col("prev_longitude")
     crosses = F.abs(step) > 180.0
     return paired.groupBy(*by).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackline.functions import orbits
 from trackline.functions.geo import EARTH_RADIUS_KM, haversine_km
-from trackline.functions.timeparts import day_start_seconds, utc_date
+from trackline.functions.timeparts import utc_date
 from trackline.operators.dedupe import dedupe_by_minute
 from trackline.operators.movement import TRACK
 
@@ -73,9 +73,11 @@ def forecast_positions(fixes: DataFrame, objects: DataFrame, as_of: dt.date) ->
     """For every valid fix of an orbital craft on the UTC day ``as_of``: where its
     fixes of the three days before put it at that instant, and the distance to
     where it was. All three are NULL for a craft with fewer than eight such fixes."""
-    start = day_start_seconds(F.lit(as_of))
-    t = F.unix_seconds("timestamp_utc")
-    recent = fixes.where((t >= start - FORECAST_DAYS * 86400) & (t < start + 86400))
+    midnight = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    start, t = int(midnight.timestamp()), F.unix_seconds("timestamp_utc")
+    # Plain instants, which the scan of the log can compare with its files' ranges.
+    first, end = midnight - dt.timedelta(days=FORECAST_DAYS), midnight + dt.timedelta(days=1)
+    recent = fixes.where((F.col("timestamp_utc") >= F.lit(first)) & (F.col("timestamp_utc") < F.lit(end)))
     usable = _orbital_fixes(recent, objects).where("abs(latitude) <= 90 and abs(longitude) <= 180")
     point = F.struct(t.alias("t"), "latitude", "longitude", "timestamp_utc")
     craft = usable.groupBy("object_id").agg(
