@@ -19,8 +19,9 @@ from trackline.operators.dedupe import dedupe_by_minute
 from trackline.operators.extent import antimeridian_crossings, daily_track_extent
 from trackline.operators.ordered import with_previous
 from trackline.operators.reports import parse_positions
-from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time
+from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time, daily_summary
 from trackline.schemas import POSITION_LOG, POSITION_REPORTS
+from trackline.sources.tables import read_table
 
 UTC = dt.timezone.utc
 DAY = dt.date(2026, 3, 1)
@@ -260,5 +261,5 @@ def test_antimeridian_crossings_counts_each_way(spark):
 
 def test_daily_summary_shuffles_twice_and_hashes(spark, small_dir):
     log = read_table(spark, small_dir, "position_log")
-    plan = speed.daily_summary(log)._jdf.queryExecution().executedPlan().toString()
+    plan = daily_summary(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2 and "SortAggregate" not in plan

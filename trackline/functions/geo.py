@@ -1,7 +1,5 @@
 """Great-circle distance as a native column expression."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,21 +21,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     h = F.pow(F.sin(d_phi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(d_lambda / 2), 2)
     h = F.when((h > 1) & ~F.isnan(h), F.lit(1.0)).otherwise(h)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
-
-
-def point_between(lat1: Column, lon1: Column, lat2: Column, lon2: Column, fraction: Column) -> tuple[Column, Column]:
-    """Latitude and longitude, in degrees, of the point that lies at ``fraction`` of the
-    shorter great-circle arc from the first point to the second."""
-    arc = haversine_km(lat1, lon1, lat2, lon2) / EARTH_RADIUS_KM
-    # On a tiny arc the sines are those of the fractions themselves.
-    tiny = arc < 1e-9
-    first = F.when(tiny, 1 - fraction).otherwise(F.sin((1 - fraction) * arc) / F.sin(arc))
-    second = F.when(tiny, fraction).otherwise(F.sin(fraction * arc) / F.sin(arc))
-
-    def along(of: Callable[[Column, Column], Column]) -> Column:
-        return first * of(F.radians(lat1), F.radians(lon1)) + second * of(F.radians(lat2), F.radians(lon2))
-
-    x = along(lambda lat, lon: F.cos(lat) * F.cos(lon))
-    y = along(lambda lat, lon: F.cos(lat) * F.sin(lon))
-    z = along(lambda lat, _: F.sin(lat))
-    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))

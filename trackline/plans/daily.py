@@ -7,7 +7,7 @@ a run folder under the shared checkpoint folder, which also cuts the lineage.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackline.operators.days import previous_day
@@ -25,8 +25,8 @@ from trackline.schemas import (
     QUARANTINE,
     SPEED_SERVING,
 )
-from trackline.session import remove_folder, use_utc
-from trackline.sources.position_log import read_day, read_or_empty, replace_days, write_positions
+from trackline.session import new_run_dir, remove_folder, use_utc
+from trackline.sources.position_log import read_archive, read_day, read_log, read_or_empty, replace_days, write_positions
 from trackline.sources.serving import (
     ServingTables,
     create_serving_tables,
@@ -121,13 +121,28 @@ def rebuild_log(spark: SparkSession, landings: DataFrame, log_path: str, quarant
     of an object's accepted reports in one UTC minute, only the last stays. The
     same landings give the same log. Returns the rebuilt log."""
     use_utc(spark)
-    parsed = parse_position_reports(landings, keep_payload="rejected")
+    # Every payload is decoded before anything is replaced.
+    run_dir = new_run_dir(spark, "rebuild_log")
+    parsed = _stage(parse_position_reports(landings, keep_payload="rejected"), run_dir, "parsed")
+    fixes = _stage(dedupe_by_minute(accepted_fixes(parsed)), run_dir, "fixes")
     rejects = rejected_reports(parsed).hint("rebalance", "received_date")
     rejects.write.mode("overwrite").partitionBy("received_date").parquet(quarantine_path)
-    write_positions(dedupe_by_minute(accepted_fixes(parsed)), log_path, mode="overwrite")
+    write_positions(fixes, log_path, mode="overwrite")
+    remove_folder(spark, run_dir)
     return read_or_empty(spark, log_path, POSITION_LOG)
 
 
+def import_archive(spark: SparkSession, archive_path: str, log_path: str) -> DataFrame:
+    """Turn an archive of one-fix files into a new day-partitioned log at ``log_path``,
+    where none may be yet. Returns the log; ``last_of_day`` marks the file written last
+    among an object's files of a day, the later minute among those of one second."""
+    use_utc(spark)
+    write_positions(read_archive(spark, archive_path), log_path, mode="error")
+    day = Window.partitionBy("object_id", "datestamp")
+    last = F.col("ingest_seq") == F.max("ingest_seq").over(day)
+    return read_log(spark, log_path).withColumn("last_of_day", last)
+
+
 # Summaries ------------------------------------------------------------------
 
 

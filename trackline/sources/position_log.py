@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from trackline.functions.keys import key_folder_day, key_minute, key_object_id
+from trackline.functions.timeparts import utc_minute
 from trackline.schemas import LOG_COLUMNS, POSITION_LOG, POSITION_REPORTS
 
+# More than the minutes from 1970 until 2160.
+MINUTES_TO_2160 = 100_000_000
+# On local disks Hadoop looks for a checksum beside each file, and fails at names with
+# a colon. Other file stores ignore these settings.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def read_payloads(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Landed poll reports (object_id, ingest_seq, received_at, payload), read
@@ -26,23 +34,29 @@ def read_day(spark: SparkSession, path: str, day: dt.date | str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Fix files laid out as <day>/<name>.parquet with three columns each
-    (longitude, latitude, timestamp_utc). Arrival order comes from the file
-    store: the write time in microseconds becomes ingest_seq, the key is the
-    file path and the folder names the day."""
+    """An archive of files with one fix each (longitude, latitude, timestamp_utc), filed
+    as ``obj=<object_id>/<day>/fix_<day>_<HH:MM>.gz.parquet``.
+
+    Path and file store give the other columns: ``object_id`` and ``datestamp`` come
+    from the folders, ``written_at`` is the write time. ``ingest_seq`` counts its
+    seconds, and the fix's minute among files of the same second: it is unique for an
+    object and follows the order of writing. Files outside an ``obj=`` folder have no
+    ``object_id``.
+    """
     fix = "longitude DOUBLE, latitude DOUBLE, timestamp_utc TIMESTAMP"
-    files = spark.read.schema(fix).option("recursiveFileLookup", True).parquet(path)
-    key = F.col("_metadata.file_path")
-    folder = F.element_at(F.split(key, "/"), -2)
+    reader = spark.read.schema(fix).option("recursiveFileLookup", True).options(**PLAIN_LOCAL_FILES)
+    files = reader.parquet(path)
+    key = F.url_decode("_metadata.file_path")
+    written_at = F.col("_metadata.file_modification_time")
     return files.select(
-        F.lit(None).cast("bigint").alias("object_id"),
-        F.unix_micros(F.col("_metadata.file_modification_time")).alias("ingest_seq"),
+        key_object_id(key).alias("object_id"),
+        (F.unix_seconds(written_at) * MINUTES_TO_2160 + utc_minute(key_minute(key))).alias("ingest_seq"),
         "longitude",
         "latitude",
         "timestamp_utc",
-        F.try_to_date(folder, F.lit("yyyy-MM-dd")).alias("datestamp"),
-        key.alias("source_key"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
+        key_folder_day(key).alias("datestamp"),
+        F.array_join(F.slice(F.split(key, "/"), -3, 3), "/").alias("source_key"),
+        written_at.alias("written_at"),
     )
 
 
