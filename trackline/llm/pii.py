@@ -14,6 +14,7 @@ collide with the listed given names is permuted again until it does not.
 import hmac
 import os
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import isqrt, prod
@@ -54,11 +55,16 @@ GIVEN_NAMES = {
 _GIVEN = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Г-н Г-жа".split()
 
-_WORD = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][a-zß-öø-ÿа-яα-ω]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-я]+)?"
+# Names that are more often dates. Only whole names are replaced for these.
+DATE_WORDS = set("April May June August Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split())
+
+_WORD = r"(?:[A-Z]['’])?(?:Ma?c)?[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][a-zß-öø-ÿа-яα-ω]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-я]+)?"
+_MORE = rf"(?:(?:[ ][A-Z]\.)?[ ]{_WORD})"
 _NAME = re.compile(
-    rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?[ ]({_WORD}(?:[ ]{_WORD})?)|((?:{'|'.join(_GIVEN)})[ ]{_WORD}))(?!\w)"
+    rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.?[ ]({_WORD}{_MORE}{{0,2}})|((?:{'|'.join(_GIVEN)}){_MORE}{{1,2}}))(?!\w)"
 )
-_MENTION = re.compile(rf"(?<!\w){_WORD}(?!\w)")
+_MENTION = re.compile(rf"(?<!\w)(?:{_WORD}|[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω]{{3,}})(?!\w)")
+_DATE = re.compile(r"(?:19|20)\d\d[ .-][01]?\d[ .-][0-3]?\d(?!\d)|[0-3]?\d[ .-][0-3]?\d[ .-](?:19|20)\d\d(?!\d)")
 # Where a number or name can begin: these two are quick to search for.
 _DIGITS = re.compile(r"[0-9][0-9 ().-]{5,}[0-9]")
 _CAPITALISED = re.compile(r"[A-ZÀ-ÞА-Я][a-zß-ÿа-я-]+")
@@ -159,6 +165,8 @@ def _email(text: str, key: bytes) -> str:
 
 def _name(text: str, key: bytes) -> str:
     def word(name: str) -> str:
+        if name.isupper() and name.capitalize() in _GIVEN:
+            return word(name.capitalize()).upper()
         if name in _GIVEN:
             names = _GIVEN[name]
             return names[_replaced(names.index(name), len(names), key)]
@@ -185,7 +193,7 @@ def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int, str]]:
     for match in _MENTION.finditer(text):
         start = match.start()
         for word in [match[0]] if match[0] in names else match[0].split("-"):
-            if word in names:
+            if word in names or word.isupper() and word.capitalize() in names:
                 yield start, start + len(word), "name"
             start += len(word) + 1
 
@@ -208,14 +216,19 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
             kind = match.lastgroup
             if kind == "ip" and max(map(int, match[0].split("."))) > 255:
                 continue
-            if kind == "phone" and match[0][0] not in "+(" and sum(map(str.isdigit, match[0])) < LEAST_PHONE:
+            digits = re.sub(r"\D", "", match[0])
+            if kind == "phone" and match[0][0] not in "+(" and (len(digits) < LEAST_PHONE or _DATE.match(match[0])):
+                continue
+            # Long plain numbers are often counters or times; those of cards check out.
+            if kind == "card" and digits == match[0] and _luhn(digits[:-1]) != int(digits[-1]):
                 continue
             found.append((*match.span(), "phone" if kind == "digits" else kind))
     for word in _CAPITALISED.finditer(text):
         if word[0] in _LEADS and (match := _NAME.match(text, word.start())):
             found.append((*match.span(match.lastindex), "name"))
             names.update(match[match.lastindex].split(" "))
-    if names := names.difference(TITLES):
+    names = {name for name in names.difference(TITLES, DATE_WORDS) if name[-1] != "."}
+    if names:
         found += _mentions(text, names)
     end = 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
@@ -230,9 +243,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 
 def surrogate_key(key: str | None = None) -> str:
-    """``key``, or what the environment variable SURROGATE_KEY holds, or else a
-    fixed key, which anyone can use to undo the replacement."""
-    return key or os.environ.get(KEY_VARIABLE) or "replace me"
+    """``key``, or what the environment variable SURROGATE_KEY holds. Without either, a
+    random key that nobody knows: surrogates then agree within one run only."""
+    return key or os.environ.get(KEY_VARIABLE) or secrets.token_hex(32)
 
 
 def pseudonymised(text: Column, key: str | None = None) -> Column:
