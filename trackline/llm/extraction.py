@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.llm.labelled_pages import labelled_pages
+from trackline.llm.labelled_pages import NEUTRAL_NAMES, labelled_pages
 from trackline.llm.tables import read_texts
 
 TRAINING_PAGES = 600
@@ -32,6 +32,11 @@ _HIDDEN = set("script style noscript template head title textarea select option
 _IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that ends where another of its group begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+# Elements whose tags tell what they hold.
+_TELLING = set("article aside footer form header main nav".split())
+_NEUTRAL = set(NEUTRAL_NAMES.split())
+# Controls hold no blocks; where one begins, the end tag of a control was left out.
+_CONTROLS = {"button", "option", "select"}
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -41,6 +46,7 @@ class Block:
     linked: int  # characters inside links
     tags: list[str]
     names: set[str]
+    holder: list[str]  # the tag and names of the innermost element that tells what it holds
 
 
 @dataclass
@@ -62,7 +68,9 @@ class _Blocks(HTMLParser):
             text = " ".join("".join(self.pieces).split())
             if text:
                 names = {name for element in self.open for name in element.names}
-                self.blocks.append(Block(text, self.linked, [e.tag for e in self.open], names))
+                telling = (e for e in reversed(self.open) if e.names or e.tag in _TELLING)
+                holder = next(telling, _Element(""))
+                self.blocks.append(Block(text, self.linked, [e.tag for e in self.open], names, [holder.tag, *holder.names]))
         self.pieces, self.linked = [], 0
 
     def _close(self, down_to: int) -> None:
@@ -79,6 +87,9 @@ class _Blocks(HTMLParser):
             return
         if tag not in _INLINE:
             self._flush()
+            if tag not in _HIDDEN and tag not in _VOID:
+                unclosed = (at for at, element in enumerate(self.open) if element.tag in _CONTROLS)
+                self._close(next(unclosed, len(self.open)))
             for at in range(len(self.open) - 1, -1, -1):
                 around = self.open[at].tag
                 # A paragraph ends where any block begins.
@@ -89,7 +100,7 @@ class _Blocks(HTMLParser):
                     break
         if tag not in _VOID:
             told = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self.open.append(_Element(tag, _NAME.findall(told.lower())))
+            self.open.append(_Element(tag, [name for name in _NAME.findall(told.lower()) if name not in _NEUTRAL]))
             self.hidden += tag in _HIDDEN
             self.links += tag == "a"
 
@@ -132,12 +143,14 @@ def block_features(block: Block) -> list[str]:
     return [
         "any",
         f"words:{min(words.bit_length(), 6)}",
+        f"long:{words > 12 and share < 0.3}",
         f"links:{0 if not share else 1 if share < 0.5 else 2}",
         f"sentence:{block.text[-1] in '.!?:'}",
-        f"copyright:{'©' in block.text or 'copyright' in block.text[:40].lower()}",
+        f"copyright:{'©' in block.text or 'copyright' in block.text.lower()}",
         f"last:{around[-1] if around else ''}",
         *{f"in:{tag}" for tag in around},
         *{f"named:{name}" for name in block.names},
+        *{f"held by:{name}" for name in block.holder},
     ]
 
 

@@ -21,6 +21,12 @@ BOILERPLATE = {
     "share": ("div ul", "share social sharing tags meta byline"),
 }
 ARTICLE = ("article main div section", "article content post entry story main body text post-content entry-content")
+# Names that tell nothing, and some that mislead when they stand around a whole page.
+# How often articles, and parts that their links or signs give away, have no telling
+# name. Other parts nearly always have one.
+UNTOLD = 0.3
+NEUTRAL_NAMES = "row wrapper col container inner page wrap box section block grid column layout site outer center clearfix w"
+AROUND = f"{NEUTRAL_NAMES} banner header top links tags widget"
 
 
 def _sentence(rng: random.Random, words: int) -> str:
@@ -28,9 +34,18 @@ def _sentence(rng: random.Random, words: int) -> str:
     return " ".join(made).capitalize() + "."
 
 
-def _open(rng: random.Random, tags: str, names: str, bare: float) -> tuple[str, str]:
-    """An element's tags; with chance ``bare``, nothing but a telling tag name."""
+def _untold(rng: random.Random, names: str) -> tuple[str, str]:
+    """A ``div`` whose name, if it has one, does not tell what it holds."""
+    name = rng.choice([*names.split(), *[""] * 8])
+    return (f'<div class="{name}">' if name else "<div>"), "</div>"
+
+
+def _open(rng: random.Random, tags: str, names: str, bare: float, untold: float = 0.0) -> tuple[str, str]:
+    """An element's tags; with chance ``bare``, nothing but a telling tag name, and with
+    chance ``untold`` no telling name at all."""
     tag = rng.choice(tags.split())
+    if rng.random() < untold:
+        return _untold(rng, NEUTRAL_NAMES)
     if rng.random() < bare:
         tag = tags.split()[0]
         return f"<{tag}>", f"</{tag}>"
@@ -38,7 +53,7 @@ def _open(rng: random.Random, tags: str, names: str, bare: float) -> tuple[str,
 
 
 def _boilerplate(rng: random.Random, part: str) -> str:
-    start, end = _open(rng, *BOILERPLATE[part], bare=0.0 if part in ("notice", "advert", "comments", "share") else 0.6)
+    start, end = _open(rng, *BOILERPLATE[part], bare=0.0 if part in ("notice", "advert", "comments", "share") else 0.6, untold=UNTOLD if part in ("menu", "share") else 0.0)
     if part in ("menu", "share"):
         items = "".join(f'<li><a href="/x">{_sentence(rng, rng.randint(1, 3))[:-1]}</a></li>' for _ in range(rng.randint(2, 8)))
         return f"{start}<ul>{items}</ul>{end}"
@@ -63,9 +78,18 @@ def labelled_pages(n: int, seed: int = 1) -> Iterator[tuple[str, set[str]]]:
         inner = rng.random() < 0.3  # a part that stands inside the article's element
         if inner:
             blocks.insert(rng.randint(0, len(blocks)), _boilerplate(rng, rng.choice(["advert", "share", "notice", "sidebar"])))
-        start, end = _open(rng, *ARTICLE, bare=0.6)
+        start, end = _open(rng, *ARTICLE, bare=0.6, untold=UNTOLD)
         before = [_boilerplate(rng, p) for p in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.5]
         after = [_boilerplate(rng, p) for p in ("share", "comments", "sidebar", "advert", "form", "footer") if rng.random() < 0.5]
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            outer = _untold(rng, AROUND)
+            start, end = outer[0] + start, end + outer[1]
+        if rng.random() < 0.15:  # a plain page
+            before = after = []
+        if rng.random() < 0.3:
+            outer = _untold(rng, AROUND)
+            before, after = [outer[0], *before], [*after, outer[1]]
         head = f"<html><head><title>{title}</title></head><body>"
-        body = f"{start}<h1>{title}</h1>{''.join(blocks)}{end}"
-        yield head + "".join(before) + body + "".join(after) + "</body></html>", {title, *texts}
+        heading = rng.random() < 0.8
+        body = f"{start}{f'<h1>{title}</h1>' if heading else ''}{''.join(blocks)}{end}"
+        yield head + "".join(before) + body + "".join(after) + "</body></html>", {title, *texts} if heading else {*texts}
