@@ -29,6 +29,9 @@ KNOWN_KINDS = [
 # What must be somewhere in a text for a match of the kind; quick to look for.
 _HINTS = {"assign": r"(?i)passw|secret|token|api_?key", "access": "AKIA", "hex": r"[0-9a-f]{24}"}
 
+# Matches whose places are added up one by one.
+RUN_MATCHES = 500
+
 RANDOM = "random"
 LEAST_RANDOM = 20
 _LONG_STRING = rf"[A-Za-z0-9+/_-]{{{LEAST_RANDOM},}}"
@@ -58,6 +61,7 @@ def match_spans(text: Column, pattern: str, group: int, least: int, kind: str) -
     part = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
     steps = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), part.alias("part"))
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    first = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(done: Column, at: Column) -> Column:
         start = done["at"] + at["gap"]
@@ -66,7 +70,24 @@ def match_spans(text: Column, pattern: str, group: int, least: int, kind: str) -
         found = F.when(at["part"] >= least, F.concat(done["found"], F.array(span))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    # Each step copies the spans before it. So they are found in runs of a bounded
+    # number of matches, counted from the start of the run, and moved into place.
+    def in_runs(steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(steps), F.lit(RUN_MATCHES))
+        runs = F.transform(starts, lambda i: F.aggregate(F.slice(steps, i, F.lit(RUN_MATCHES)), first, step))
+        return F.aggregate(runs, first, _after, lambda done: done["found"])
+
+    # As the one element of an array, the steps are computed once and not for each run.
+    return F.element_at(F.transform(F.array(steps), in_runs), 1)
+
+
+def _after(done: Column, run: Column) -> Column:
+    """Two neighbouring runs of matches as one."""
+    moved = F.transform(
+        run["found"],
+        lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["kind"].alias("kind")),
+    )
+    return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["found"], moved).alias("found"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -162,13 +183,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     known = F.concat(*[spans(kind, pattern, group, least, _HINTS[kind]) for kind, pattern, group, least in KNOWN_KINDS])
     long = spans(RANDOM, _LONG_STRING, 0, LEAST_RANDOM, _LONG_STRING)
-    strings = F.transform(long, lambda s: F.struct(s.alias("span"), F.substr(text, s["start"] + 1, s["end"] - s["start"]).alias("string")))
+    strings = F.arrays_zip(long.alias("span"), F.regexp_extract_all(text, F.lit(_LONG_STRING), F.lit(0)).alias("string"))
     found = docs.select(row_key(id_col, text_col).alias("id"), whole_text(text_col).alias("text"))
     found = staged(found.select("id", known.alias("known"), strings.alias("strings")), "secrets")
 
-    tested = found.select("id", "known", F.explode("strings").alias("s")).select("id", "known", "s.span", "s.string")
-    inside = F.exists("known", lambda k: (k["start"] <= F.col("span.start")) & (F.col("span.end") <= k["end"]))
-    new = random_strings(tested.where(~inside).select("id", "span", "string"))
+    # Of a text's spans by start, a string is inside one if any so far reaches its end.
+    named = F.transform("known", lambda k: F.struct(k.alias("span"), F.lit(None).cast("string").alias("string")))
+    each = found.where(F.size("strings") > 0).select("id", F.inline(F.concat(named, "strings")))
+    so_far = Window.partitionBy("id").orderBy("span.start", F.col("string").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    each = each.withColumn("reached", F.max(F.when(F.col("string").isNull(), F.col("span.end"))).over(so_far))
+    outside = each.where("string is not null and coalesce(reached, 0) < span.end")
+    new = random_strings(outside.select("id", "span", "string"))
     new = new.groupBy("id").agg(F.collect_set("span").alias("random"))
 
     names = F.array(*[F.lit(kind) for kind, *_ in KNOWN_KINDS], F.lit(RANDOM))
