@@ -16,7 +16,7 @@ from trackline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackline.functions.payload import ACCEPTED, BAD_EPOCH, BAD_NUMBER, MISSING_FIELD, NOT_JSON, parse_payload
 from trackline.operators.days import previous_day, with_datestamp
 from trackline.operators.dedupe import dedupe_by_minute
-from trackline.operators.extent import antimeridian_crossings, daily_track_extent
+from trackline.operators.extent import antimeridian_crossings, coverage_map, daily_track_extent
 from trackline.operators.ordered import with_previous
 from trackline.operators.reports import parse_positions
 from trackline.operators.speed import daily_avg_speed, daily_avg_speed_by_time, daily_summary
@@ -263,3 +263,16 @@ def test_daily_summary_shuffles_twice_and_hashes(spark, small_dir):
     log = read_table(spark, small_dir, "position_log")
     plan = daily_summary(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2 and "SortAggregate" not in plan
+
+
+def test_map_cells_at_the_edges(spark):
+    places = [(180.0, 90.0), (-180.0, 90.0), (0.0, -90.0), (179.9, -0.1), (200.0, 0.0), (None, 0.0), (0.0, float("nan"))]
+    at = lambda i: dt.datetime(2026, 3, 1, 0, i, tzinfo=UTC)
+    rows = [(i % 2, i, lon, lat, at(i)) for i, (lon, lat) in enumerate(places)]
+    log = spark.createDataFrame(rows + rows[:2], "object_id long, ingest_seq long, longitude double, latitude double, timestamp_utc timestamp")
+    found = {(r.zoom, r.x, r.y): (r.fixes, r.objects) for r in coverage_map(log, max_zoom=2).collect()}
+    assert found == {
+        (0, 0, 0): (4, 2),
+        (1, 0, 0): (2, 2), (1, 1, 1): (2, 2),
+        (2, 0, 0): (2, 2), (2, 2, 3): (1, 1), (2, 3, 2): (1, 1),
+    }

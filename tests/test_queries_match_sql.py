@@ -24,6 +24,7 @@ CASES = {
     "compare_last_position_rules": (tracks.compare_last_position_rules, tracks.COMPARE_LAST_POSITION_RULES_SQL),
     "daily_track_extent": (tracks.daily_track_extent, tracks.DAILY_TRACK_EXTENT_SQL),
     "antimeridian_crossings": (tracks.antimeridian_crossings, tracks.ANTIMERIDIAN_CROSSINGS_SQL),
+    "coverage_map": (tracks.coverage_map, tracks.COVERAGE_MAP_SQL),
     "coordinate_range_audit": (log_audits.coordinate_range_audit, log_audits.COORDINATE_RANGE_AUDIT_SQL),
     "misfiled_fixes": (log_audits.misfiled_fixes, log_audits.MISFILED_FIXES_SQL),
     "late_fix_report": (log_audits.late_fix_report, log_audits.LATE_FIX_REPORT_SQL),
@@ -73,7 +74,7 @@ def test_writing_job_matches_sql(spark, small_dir, small_duck, name):
     assert diff(job(spark, small_dir), small_duck, sql) == []
 
 
-@pytest.mark.parametrize("name", ["daily_avg_speed", "daily_avg_speed_by_time_deduped", "poll_gaps", "archive_listing", "daily_track_extent"])
+@pytest.mark.parametrize("name", ["daily_avg_speed", "daily_avg_speed_by_time_deduped", "poll_gaps", "archive_listing", "daily_track_extent", "coverage_map"])
 def test_query_matches_sql_at_larger_scale(spark, mid_dir, mid_duck, name):
     query, sql = CASES[name]
     assert diff(query(spark, mid_dir), mid_duck, sql) == []

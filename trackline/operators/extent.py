@@ -5,8 +5,9 @@ Longitude wraps at ±180, so the covering arc is not simply max - min: a
 track that crosses the antimeridian covers a short arc across it. The
 smallest arc holding every fix is the whole circle less the widest empty gap
 between neighbouring fixes in longitude order, counting the wrap from the
-easternmost fix round to the westernmost. The gaps come from the skew-safe
-predecessor lookup, so a busy object-day is still dealt over many tasks.
+easternmost fix round to the westernmost.
+
+Also how many fixes fall into each cell of a map, at every zoom level.
 """
 
 from collections.abc import Sequence
@@ -100,3 +101,23 @@ def antimeridian_crossings(fixes: DataFrame, keys: Sequence[str] = ("object_id",
         F.count(F.when(crosses & (step < 0), True)).alias("eastward_crossings"),
         F.count(F.when(crosses & (step > 0), True)).alias("westward_crossings"),
     )
+
+
+def coverage_map(fixes: DataFrame, max_zoom: int = 8) -> DataFrame:
+    """Fixes and distinct objects in each cell of the map, for every zoom from 0 on.
+
+    At zoom z the map has 2^z columns, counted eastward from longitude -180, and 2^z
+    rows, counted southward from latitude 90. Superseded same-minute writes and fixes
+    without valid coordinates are left out. Fixes are counted once, by object and cell
+    of the finest level; all other levels add up these counts.
+    """
+    cells = 2**max_zoom
+    usable = dedupe_by_minute(fixes.select("object_id", "ingest_seq", "latitude", "longitude", "timestamp_utc")).where(valid_coordinates())
+    # The eastern edge is the western one; the south pole has no row of its own.
+    x = F.pmod(F.floor((F.col("longitude") + 180.0) * cells / 360.0), F.lit(cells)).cast("int")
+    y = F.least(F.floor((90.0 - F.col("latitude")) * cells / 180.0), F.lit(cells - 1)).cast("int")
+    finest = usable.groupBy("object_id", x.alias("x"), y.alias("y")).agg(F.count("*").alias("n"))
+    levels = finest.select("object_id", "n", "x", "y", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
+    cell = [F.expr(f"shiftright({c}, {max_zoom} - zoom)").alias(c) for c in ("x", "y")]
+    objects = levels.select("zoom", *cell, "object_id", "n").groupBy("zoom", "x", "y", "object_id").agg(F.sum("n").alias("n"))
+    return objects.groupBy("zoom", "x", "y").agg(F.sum("n").alias("fixes"), F.count("*").alias("objects"))

@@ -69,3 +69,6 @@ CURRENT_SUMMARIES_SQL = f"""
 SELECT DISTINCT s.object_id, s.datestamp, s.avg_speed, s.run_id
 FROM speed_summaries s JOIN ({CURRENT_RUNS_SQL}) c USING (datestamp, run_id)
 """
+
+# NaN is named, as the ranges that files state for a column leave it out.
+VALID_COORDINATES_SQL = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT isnan(latitude) AND NOT isnan(longitude)"

@@ -8,6 +8,7 @@ from trackline.operators.segments import COORDINATE_ORDER, SEGMENT_COLUMNS, TIME
 from trackline.plans.sqltext import (
     COORDINATE_ORDER_SQL,
     DEDUPED_LOG_SQL,
+    VALID_COORDINATES_SQL,
     TIME_ORDER_SQL,
     haversine_sql,
     segments_sql,
@@ -225,3 +226,17 @@ SELECT object_id, datestamp, count(step) AS steps,
        count(*) FILTER (WHERE abs(step) > 180 AND step > 0) AS westward_crossings
 FROM s GROUP BY object_id, datestamp
 """
+
+
+def coverage_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many fixes and objects fall into each map cell, at zoom levels 0 to 8."""
+    return extent.coverage_map(_log(spark, tables_dir))
+
+
+COVERAGE_MAP_SQL = f"""
+SELECT zoom::INT AS zoom, try_cast(floor((longitude + 180) * pow(2, zoom) / 360) AS INT) % pow(2, zoom)::INT AS x,
+       least(try_cast(floor((90 - latitude) * pow(2, zoom) / 180) AS INT), pow(2, zoom)::INT - 1) AS y,
+       count(*) AS fixes, count(DISTINCT object_id) AS objects
+FROM ({DEDUPED_LOG_SQL}) d, range(9) z(zoom)
+WHERE {VALID_COORDINATES_SQL} GROUP BY ALL
+"""
