@@ -202,3 +202,30 @@ def test_running_publish_sees_a_log_that_lands_later(spark, tmp_path):
         query.stop()
     assert read_avg_speed(spark, tables).count() == 1
     assert [r.latitude for r in spark.read.parquet(tables.last_position).collect()] == [7.0]
+
+
+def test_late_fixes_mend_only_their_days(spark, tmp_path):
+    """Day 1 has a late file of object 1 and no summary of object 3; day 2 is in order."""
+    log, summaries = str(tmp_path / "log"), str(tmp_path / "summaries")
+    tables = ServingTables.under(str(tmp_path / "serving"))
+    run_1, run_2, now = at(D2, 1, 30), at(D2, 23), at(D2, 23, 30)
+    rows = [
+        log_row(1, D1, 1, 1.0), log_row(2, D1, 2, 2.0), log_row(3, D1, 3, 5.0, written=at(D2, 2)),
+        log_row(1, D1, 1, 1.0, object_id=2), log_row(1, D1, 1, 1.0, object_id=3), log_row(4, D2, 1, 9.0),
+    ]
+    write_positions(spark.createDataFrame(rows + rows[2:3], POSITION_LOG), log)
+    old = [(1, 111.0, D1, 1, run_1), (2, 7.0, D1, 1, run_1), (1, 5.0, D1, 0, at(D2, 1)), (1, None, D2, 2, run_2)]
+    spark.createDataFrame(old, SPEED_SUMMARIES).write.partitionBy("datestamp").parquet(summaries)
+
+    def run(n):
+        return daily.apply_late_fixes(spark, log, summaries, tables, str(tmp_path / f"run{n}"), run_id=n, written_at=now).collect()
+
+    mended = {r.object_id: r for r in run(3)}
+    assert {k: (r.datestamp, r.previous_speed, r.late_fixes) for k, r in mended.items()} == {1: (D1, 111.0, 1), 3: (D1, None, 0)}
+    assert mended[1].avg_speed == pytest.approx(2 * math.radians(1) * 6371) and mended[3].avg_speed is None
+    after = read_or_empty(spark, summaries, SPEED_SUMMARIES).collect()
+    assert sorted((r.datestamp, r.object_id, r.run_id) for r in after) == [(D1, 1, 3), (D1, 2, 3), (D1, 3, 3), (D2, 1, 2)]
+    speeds = {r.object_id: (r.datestamp, r.avg_speed) for r in read_avg_speed(spark, tables).collect()}
+    assert speeds == {1: (D1, mended[1].avg_speed), 2: (D1, 7.0), 3: (D1, None)}
+    files = parquet_files(tmp_path / "serving") + parquet_files(summaries)
+    assert run(4) == [] and parquet_files(tmp_path / "serving") + parquet_files(summaries) == files

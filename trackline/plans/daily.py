@@ -16,7 +16,7 @@ from trackline.operators.positions import last_position_by_arrival
 from trackline.operators.serving import restate_last_position_serving, restate_speed_serving
 from trackline.operators.reports import accepted_fixes, parse_position_reports, rejected_reports
 from trackline.operators.speed import daily_summary
-from trackline.operators.summaries import current_speed_summaries
+from trackline.operators.summaries import current_speed_summaries, stale_object_days
 from trackline.schemas import (
     FIX_COLUMNS,
     LAST_POSITION_SERVING,
@@ -347,6 +347,42 @@ def daily_cycle(
     return read_published(spark, tables, loads)
 
 
+def apply_late_fixes(
+    spark: SparkSession,
+    log_path: str,
+    summary_path: str,
+    tables: ServingTables,
+    run_dir: str,
+    run_id: int,
+    written_at: dt.datetime,
+    database: str | None = None,
+) -> DataFrame:
+    """Recompute the summary of every object-day that has files newer than it, or none,
+    and publish those days again. Returns the object-days with both figures.
+
+    A mended day gets a new run, ``run_id`` written at ``written_at``, which takes over
+    the day's other summaries as they are. All other days stay untouched. Give the time
+    of this run: files written later are left for the next one, and a second run over
+    the same log finds nothing to do. Summaries are replaced last, so that a run that
+    failed before can be repeated whole.
+    """
+    use_utc(spark)
+    keys = ["object_id", "datestamp"]
+    log, summaries = read_or_empty(spark, log_path, POSITION_LOG), read_summaries(spark, summary_path)
+    stale = _stage(stale_object_days(log, summaries), run_dir, "stale")
+    log = _only_days_of(log, stale, "datestamp")
+    speeds = daily_summary(log.join(stale.select(*keys), keys, "left_semi"), days_apart=True)
+    mended = _stage(stale.join(speeds, keys), run_dir, "mended")
+
+    others = current_speed_summaries(_only_days_of(summaries, stale, "datestamp")).join(stale.select(*keys), keys, "left_anti")
+    columns = [*keys, "avg_speed"]
+    summary = _with_run(others.select(*columns).unionByName(mended.select(*columns)), run_id, written_at)
+    summary = _stage(summary, run_dir, "summary")
+    publish_rows(spark, summary.withColumnRenamed("written_at", "loaded_at"), log, tables, "replace", database)
+    write_daily_summary(summary, summary_path)
+    return mended.select(*keys, "previous_speed", "avg_speed", "late_fixes")
+
+
 # Maintenance ----------------------------------------------------------------------
 
 
