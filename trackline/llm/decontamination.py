@@ -120,13 +120,18 @@ def contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     one_in: int = 20,
+    slack: int | None = None,
 ) -> DataFrame:
     """Per row of ``docs``, repeated ones too: (doc_id, n_words, n_hit, items,
     contaminated). A word is hit if it lies inside an occurrence of a window;
     ``items`` are the ids, as sorted strings, of the items that the windows come
     from; a document is contaminated if at least one word in ``one_in`` is hit, and
     one at least. A NULL or empty text has no words and is clean, and so is
-    everything if there are no items."""
+    everything if there are no items.
+
+    With ``slack`` there is also ``near_items``: the items that have no window in the
+    document, but one whose rarest terms :func:`proximity_matches` finds. They are for
+    review and make no document contaminated."""
     docs = docs.select(row_key(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
     windows = staged(item_windows(items, item_id_col, item_text_col), "decontamination")
     vocabulary = windows.select(F.explode("window").alias("term")).distinct()
@@ -142,6 +147,13 @@ def contamination(
     reached = F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     hits = spans.select("doc_id", F.greatest(F.col("end") - reached, F.lit(0)).alias("added"))
     hits = hits.groupBy("doc_id").agg(F.sum("added").alias("n_hit")).join(matched_items, "doc_id")
+    none = F.array().cast("array<string>")
+    items_met, near_items = F.coalesce("items", none), []
+    if slack is not None:
+        near = proximity_matches(index, windows, slack).groupBy("doc_id")
+        near = near.agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("near"))
+        hits = hits.join(near, "doc_id", "full")
+        near_items = [F.array_except(F.coalesce("near", none), items_met).alias("near_items")]
 
     lengths = index.where(F.col("term") == END).select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
@@ -149,14 +161,16 @@ def contamination(
         F.col("doc_id.id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        items_met.alias("items"),
         ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
+        *near_items,
     )
 
 
-def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each row of ``documents`` repeats passages of ``benchmark``."""
-    found = contamination(read_texts(spark, sf_dir, "documents"), read_texts(spark, sf_dir, "benchmark"))
+def contaminated_documents(spark: SparkSession, sf_dir: str, slack: int = 3) -> DataFrame:
+    """How much of each row of ``documents`` repeats passages of ``benchmark``, and which
+    other items it comes near to."""
+    found = contamination(read_texts(spark, sf_dir, "documents"), read_texts(spark, sf_dir, "benchmark"), slack=slack)
     return found.select(
         "doc_id",
         "n_words",
@@ -164,4 +178,5 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
+        "near_items",
     )
