@@ -63,6 +63,18 @@ def test_joined_halves_equal_the_encoding_of_the_whole():
         assert ids == encoding.encode_ordinary(text) and tree.decode(ids).decode() == text
 
 
+def test_texts_without_spaces_are_halved_too(monkeypatch):
+    """Made-up lines of Chinese and of base64, and one word of mixed scripts."""
+    encoding, tree, windows = bpe.load_encoding(tokenizer_folder()), merge_tree.load_tree(rank_file()), []
+    whole = tree.encode_window
+    monkeypatch.setattr(tree, "encode_window", lambda window: windows.append(len(window)) or whole(window))
+    for text in ("天地玄黄，宇宙洪荒。日月盈昃" * 1000, "Zm9v+YmFy/x7Q" * 1000):
+        assert tree.encode(text) == encoding.encode_ordinary(text)
+    assert max(windows) <= merge_tree.LEAF_CHARS
+    for text in ("aé一" * 5000, "a" * 127 + "一é" * 700):
+        assert tree.encode(text) == encoding.encode_ordinary(text)
+
+
 def test_joining_is_associative():
     tree, rng = merge_tree.load_tree(rank_file()), random.Random(9)
     for _ in range(300):

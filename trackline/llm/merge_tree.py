@@ -6,12 +6,13 @@ for a window around the seam, which is widened until nothing outside it can chan
 and then encoded anew.
 
 The vocabulary's split pattern cuts a text into matches, each encoded on its own,
-and no match holds a space after another character. Such a space therefore begins
-a match wherever the halves were cut, and the window reaches from the last one on
-the left to the first one on the right.
+and no match holds a space after another character, or a digit or punctuation after
+a letter. These therefore begin a match wherever the halves were cut, and the window
+reaches from the last one on the left to the first one on the right. Texts in
+scripts without spaces, and encoded data, have such places too.
 
 Where there is none, as in a megabyte of letters or of spaces, a match is a tree of
-its own: its bytes are halved until they are tokens. A row of tokens is the encoding
+its own: it is halved until its parts are short. A row of tokens is the encoding
 of its bytes exactly if each token and the one after it are the encoding of theirs.
 Both sides have that property, so the joined row has it once the window does and
 meets the tokens outside it on the left and on the right. Both kinds of join are
@@ -33,11 +34,14 @@ from trackline.llm.vocabulary import SPLIT_PATTERN, rank_file, read_ranks
 
 # Characters of a leaf, which is encoded in one go.
 LEAF_CHARS = 1024
+# Bytes of a part of a long match that is encoded in one go.
+MATCH_BYTES = 128
 # Pairs of tokens that a Python worker keeps the encoding of.
 KEPT_PAIRS = 500_000
 
-# Python takes more characters for white space than the split pattern does.
-_MATCH_START = re.compile(r"(?<=\S)[ \n]")
+# Python takes more characters for white space than the split pattern does. Letters
+# are those of Latin, Chinese, Japanese and Korean; others only get wider windows.
+_MATCH_START = re.compile(r"(?<=\S)[ \n]|(?<=[A-Za-zぁ-ゖァ-ヺ一-鿋가-힣])[!-@\[-`{-~、。「」！-＠]")
 
 
 class MergeTree:
@@ -92,11 +96,17 @@ class MergeTree:
         return left
 
     def encode_match(self, match: bytes) -> list[int]:
-        """The encoding of one match of the split pattern, as a new list."""
+        """The encoding of one match of the split pattern, as a new list. A part of a
+        long match is a match too, so short parts are encoded in one go."""
         if match in self.ranks:
             return [self.ranks[match]]
-        # Left parts of 2, 4, 8 ... bytes cut long repetitions at like places.
+        if len(match) <= MATCH_BYTES:
+            return self.leaves.encode_ordinary(match.decode())
+        # Left parts of 128, 256 ... bytes cut long repetitions at like places, but
+        # no character is cut in two.
         half = 1 << ((len(match) - 1).bit_length() - 1)
+        while match[half] & 0xC0 == 0x80:
+            half -= 1
         return self.join(self.encode_match(match[:half]), self.encode_match(match[half:]))
 
     def encode_window(self, window: str) -> list[int]:
