@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from trackline.plans import daily
 from trackline.plans.daily import import_archive
 from trackline.schemas import POSITION_LOG
+from trackline.session import session_setting
 from trackline.streaming import sessions
 from trackline.streaming.daily_speed import read_log_stream
 
@@ -45,6 +47,22 @@ def test_import_takes_object_day_and_order_from_the_files(spark, tmp_path):
         import_archive(spark, archive, log)
 
 
+def test_import_reads_many_files_in_a_task(spark, tmp_path, monkeypatch):
+    for n in range(100):
+        _write_fix(str(tmp_path / "archive"), 1, NOON + dt.timedelta(minutes=n), NOON + dt.timedelta(hours=2))
+    tasks, write, cost = [], daily.write_positions, spark.conf.get("spark.sql.files.openCostInBytes")
+
+    def write_and_count(fixes, *args, **options):
+        tasks.append(fixes.rdd.getNumPartitions())
+        write(fixes, *args, **options)
+
+    monkeypatch.setattr(daily, "write_positions", write_and_count)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8m"):
+        assert daily.import_archive(spark, str(tmp_path / "archive"), str(tmp_path / "log")).count() == 100
+    assert tasks[0] <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
 def test_sessions_close_once_and_only_after_silence(spark, tmp_path):
     landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "sessions", "checkpoint"))
     at = lambda seconds: NOON + dt.timedelta(seconds=seconds)
