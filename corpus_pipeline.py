@@ -65,10 +65,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with the ids of their texts, and whether decoding the ids
     gives the text back."""
-    encoded = docs.withColumn("token_ids", bpe.encode(whole_text()))
-    lossless = bpe.decode(F.col("token_ids")) == whole_text()
+    encoded = docs.withColumn("encoded", bpe.decode(bpe.encode(whole_text()), with_ids=True))
+    ids, lossless = F.col("encoded.ids"), F.col("encoded.text") == whole_text()
     return encoded.select(
-        "doc_id", "lang", "source", bpe.n_tokens(F.col("token_ids")).alias("n_tokens"), lossless.alias("lossless"), "token_ids"
+        "doc_id", "lang", "source", bpe.n_tokens(ids).alias("n_tokens"), lossless.alias("lossless"), ids.alias("token_ids")
     )
 
 

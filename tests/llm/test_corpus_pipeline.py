@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline, each on rows that include odd ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from trackline.llm import bpe
 
 PROSE = "The old harbour town kept its market on the square, and every week farmers came down from the hills to sell bread. "
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -54,6 +57,19 @@ def test_personal_data_is_replaced_and_lengths_follow(spark, make):
     assert rows.where("n_chars != length(coalesce(text, ''))").count() == 0
 
 
+def test_texts_are_encoded_and_checked_in_one_python_process(spark, make):
+    docs = make((1, PROSE), (2, None), (3, ""), (None, "<|endoftext|> né\n"), (None, "<|endoftext|> né\n"))
+    done = pipeline.encode_texts(spark, docs, "")
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w*EvalPython", plan)) == 1
+    assert done.columns == ["doc_id", "lang", "source", "n_tokens", "lossless", "token_ids"]
+    rows = {r.doc_id: r for r in done.collect()}
+    assert done.count() == 5 and all(r.lossless and r.n_tokens * 4 == len(r.token_ids) for r in rows.values())
+    assert rows[2].n_tokens == rows[3].n_tokens == 0 < rows[1].n_tokens
+    back = done.select("doc_id", bpe.decode(F.col("token_ids")).alias("text")).where("doc_id is null").distinct().collect()
+    assert [r.text for r in back] == ["<|endoftext|> né\n"]
+
+
 def test_all_stages_in_turn(spark, small_dir):
     given = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").where("quality = 0")

@@ -167,19 +167,30 @@ def encode(text: Column, folder: str | None = None) -> Column:
     return encoded.asNondeterministic()(text)
 
 
-def decode(ids: Column, folder: str | None = None) -> Column:
+def decode(ids: Column, folder: str | None = None, with_ids: bool = False) -> Column:
     """The text of ids as :func:`encode` gives them, special tokens included.
-    NULL gives NULL."""
+    NULL gives NULL.
+
+    ``with_ids`` gives a struct of ``ids`` and ``text`` instead. Where both are used,
+    ``decode(encode(text), with_ids=True)`` does all in one Python process a task and
+    loads the vocabulary once; otherwise Spark starts a second one to decode."""
     folder = tokenizer_folder(folder)
 
-    @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
+    def texts_of(batch: pd.Series) -> pd.Series:
         encoding = load_encoding(folder)
         return batch.map(
             lambda b: None if b is None else encoding.decode(np.frombuffer(b, dtype="<u4").tolist())
         )
 
-    return decoded(ids)
+    @F.pandas_udf("string")
+    def decoded(batch: pd.Series) -> pd.Series:
+        return texts_of(batch)
+
+    @F.pandas_udf("ids binary, text string")
+    def decoded_with_ids(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"ids": batch, "text": texts_of(batch)})
+
+    return decoded_with_ids(ids) if with_ids else decoded(ids)
 
 
 def n_tokens(ids: Column) -> Column:
